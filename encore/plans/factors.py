@@ -257,3 +257,23 @@ def compare_recommenders(spark: SparkSession, data_dir: str, k: int = 500,
         part = summarize_lists(recs, truth, name, "test")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def save_load_factors(spark: SparkSession, data_dir: str, overwrite: bool = True) -> DataFrame:
+    """Save the factor model with its dictionaries to a model folder and load it back."""
+    from ..session import stable_key, work_path
+    from ..sources.models import load_factor_model, save_factor_model
+
+    users, tracks = factors(spark, data_dir)
+    path = work_path(spark, "models", "saved_factors", stable_key(data_dir))
+    save_factor_model(spark, path, users, tracks, overwrite=overwrite)
+    u, t = load_factor_model(spark, path)
+    return u.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "features", "bias") \
+        .unionByName(t.select(F.lit("track").alias("kind"), F.col("track_id").alias("id"),
+                              "features", "bias"))
+
+
+SAVE_LOAD_FACTORS_SQL = """
+SELECT 'user' AS kind, user_id AS id, features, bias FROM user_factors
+UNION ALL SELECT 'track', track_id, features, bias FROM track_factors
+"""

@@ -22,8 +22,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and work tables.
 
     Reads ``spark.checkpoint.dir`` from the session, then the SparkContext's
-    checkpoint folder.  Raises when neither is set: work tables must live on
-    storage every executor can reach, so the caller has to name it.
+    checkpoint folder.  Only when neither is set does it name one: a folder
+    under the session's warehouse directory (shared storage on a cluster),
+    which it also registers as the SparkContext checkpoint folder.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -31,9 +32,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     opt = spark.sparkContext._jsc.sc().getCheckpointDir()
     if opt.isDefined():
         return str(opt.get()).rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
-    )
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    spark.sparkContext.setCheckpointDir(f"{warehouse}/_encore_checkpoints")
+    return str(spark.sparkContext._jsc.sc().getCheckpointDir().get()).rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
