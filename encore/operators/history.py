@@ -52,7 +52,12 @@ def stop_flags(rounds: DataFrame, patience: int = 2, score: str = "valid_score")
 
 def early_stop(history: DataFrame, patience: int = 2) -> DataFrame:
     """Per run: rounds, stop_step, kept_step and the kept round's scores."""
-    flagged = stop_flags(clean_history(history), patience)
+    return early_stop_rounds(clean_history(history), patience)
+
+
+def early_stop_rounds(rounds: DataFrame, patience: int = 2) -> DataFrame:
+    """``early_stop`` over rounds already reduced to one row per (run_id, step)."""
+    flagged = stop_flags(rounds, patience)
     per_run = Window.partitionBy("run_id")
     flagged = flagged.withColumn(
         "_stop_pos", F.min(F.when(F.col("is_stop"), F.col("pos"))).over(per_run)
