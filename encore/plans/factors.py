@@ -277,3 +277,9 @@ SAVE_LOAD_FACTORS_SQL = """
 SELECT 'user' AS kind, user_id AS id, features, bias FROM user_factors
 UNION ALL SELECT 'track', track_id, features, bias FROM track_factors
 """
+
+
+def approx_recommend_factors(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """Approximate top-k by dot product for validation listeners (clustered probing)."""
+    users, tracks = factors(spark, data_dir)
+    return S.approx_top_k(_listeners(spark, data_dir, "validation", users), tracks, k)

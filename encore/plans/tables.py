@@ -7,8 +7,6 @@ plain SQL over the stored tables; tests compare the two.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -365,4 +363,9 @@ JOIN d t ON t.column = 'track_id' AND t.id = a.track_id
 """
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("reduce",)]
+
+def approx_dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows exactly; pairs, listeners and tracks estimated with HLL sketches."""
+    from ..operators.profile import approx_shape
+
+    return approx_shape(read_splits(spark, data_dir))
