@@ -180,20 +180,16 @@ def held_out_precision(users: DataFrame, tracks: DataFrame, train_pairs: DataFra
     elif not leaked.isEmpty():
         raise LeakageError("held-out pairs are also train pairs; ask to drop them")
     held = held.join(users.select("user_id"), "user_id", "left_semi")
-    parts = []
-    for split in sorted(r[0] for r in held.select("split").distinct().collect()):
-        h = held.where(F.col("split") == split).select("user_id", "track_id")
-        ranks = held_out_ranks(users, tracks, h, seen)
-        parts.append(
-            ranks.groupBy("user_id")
-            .agg((F.count_if(F.col("rank") <= k) / F.lit(float(k))).alias("p"))
-            .agg(F.avg("p").alias("value"), F.count(F.lit(1)).alias("n_users"))
-            .select(F.lit(split).alias("split"), "value", F.col("n_users").cast("long"))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    # A rank depends on the listener, the track, the catalogue and the seen
+    # set, not on the split: rank each distinct pair once.
+    ranks = held_out_ranks(users, tracks, held.select("user_id", "track_id").distinct(), seen)
+    return (
+        held.join(ranks.select("user_id", "track_id", "rank"), ["user_id", "track_id"], "left")
+        .groupBy("split", "user_id")
+        .agg((F.count_if(F.col("rank") <= k) / F.lit(float(k))).alias("p"))
+        .groupBy("split")
+        .agg(F.avg("p").alias("value"), F.count(F.lit(1)).cast("long").alias("n_users"))
+    )
 
 
 def unseen_precision_at_k(spark: SparkSession, data_dir: str, k: int = 500,

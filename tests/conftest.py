@@ -110,3 +110,29 @@ def assert_same(df, con, sql, digits=6):
     if got != want:
         diff = [(a, b) for a, b in zip(got, want) if a != b][:5]
         raise AssertionError(f"first differing rows (spark, sql): {diff}")
+
+
+SPLIT_SCHEMA = "user_id string, count bigint, track_id string"
+
+
+@pytest.fixture()
+def make_dir(spark, tmp_path):
+    """Write small tables (name -> (rows, schema)) as Parquet files in a fresh folder."""
+    def make(tables: dict) -> str:
+        root = tmp_path / "data"
+        root.mkdir(exist_ok=True)
+        for name, (rows, schema) in tables.items():
+            (spark.createDataFrame(rows, schema).coalesce(1)
+             .write.mode("overwrite").parquet(str(root / f"{name}.parquet")))
+        return str(root)
+    return make
+
+
+def plays(spec: dict) -> list:
+    """{'u1': 't1:1, t2:3'} -> [('u1', 1, 't1'), ('u1', 3, 't2')]."""
+    out = []
+    for user, items in spec.items():
+        for part in filter(None, (p.strip() for p in items.split(","))):
+            track, count = part.split(":")
+            out.append((user, int(count), track))
+    return out
