@@ -64,7 +64,8 @@ FROM h LEFT JOIN bi USING (track_id) LEFT JOIN bu USING (user_id)
 
 
 def _recommend(spark, data_dir, damping, n):
-    train = clean_pairs(read_split(spark, data_dir, "train"))
+    # Train pairs feed the fit, the seen counts and the anti-join: keep them.
+    train = clean_pairs(read_split(spark, data_dir, "train")).persist()
     model = B.fit_bias(train, damping)
     test = clean_pairs(read_split(spark, data_dir, "test"))
     seen = train.select("user_id", "track_id")
