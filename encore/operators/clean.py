@@ -45,16 +45,14 @@ def clean_pairs(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``keys`` + (user_id, track_id) with the summed count.
 
     "Identical rows count once, a pair's counts add up" is the sum of the
-    pair's distinct counts.  Written as ``sum_distinct`` it plans as a single
-    shuffle on the pair key with map-side partial aggregation, instead of a
-    ``distinct()`` shuffle followed by a second one for the sum.
+    pair's distinct counts.  ``collect_set`` merges partial sets map-side, so
+    this plans as one shuffle on the pair key (``sum_distinct`` would plan a
+    second one on pair + count).  A pair's set holds only its distinct counts,
+    so it stays tiny even when the pair's rows repeat many times.
     """
     group = [*keys, "user_id", "track_id"]
-    return (
-        valid_rows(df)
-        .groupBy(*group)
-        .agg(F.sum_distinct("count").cast("long").alias("count"))
-    )
+    total = F.aggregate(F.collect_set("count"), F.lit(0).cast("long"), lambda acc, c: acc + c)
+    return valid_rows(df).groupBy(*group).agg(total.alias("count"))
 
 
 def pair_set(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
