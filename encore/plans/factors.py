@@ -257,11 +257,11 @@ def compare_recommenders(spark: SparkSession, data_dir: str, k: int = 500,
 
 def save_load_factors(spark: SparkSession, data_dir: str, overwrite: bool = True) -> DataFrame:
     """Save the factor model with its dictionaries to a model folder and load it back."""
-    from ..session import stable_key, work_path
+    from ..session import run_key, work_path
     from ..sources.models import load_factor_model, save_factor_model
 
     users, tracks = factors(spark, data_dir)
-    path = work_path(spark, "models", "saved_factors", stable_key(data_dir))
+    path = work_path(spark, "models", "saved_factors", run_key(spark, data_dir))
     save_factor_model(spark, path, users, tracks, overwrite=overwrite)
     u, t = load_factor_model(spark, path)
     return u.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "features", "bias") \

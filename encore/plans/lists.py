@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import metrics as M
 from ..operators.clean import LIST_KEYS, clean_lists, pair_set
-from ..session import stable_key, work_path
+from ..session import run_key, work_path
 from ..sources.tables import HELD_OUT, read_rec_lists, read_split, read_splits
 from .sql import CLEAN_HELD, CLEAN_LISTS, VALID, clean
 from .tables import cleaned
@@ -267,6 +267,6 @@ def ranking_metrics_report(spark: SparkSession, data_dir: str, k: int = 20,
     """All five metrics per algorithm and split, upserted into a results table."""
     rows = M.metrics_long(per_list(spark, data_dir, k), k).select(
         "algorithm", "split", "metric", "value", F.col("n_users").cast("long"))
-    table = table or work_path(spark, "results", stable_key(data_dir), "ranking_metrics")
+    table = table or work_path(spark, "results", run_key(spark, data_dir), "ranking_metrics")
     stored = upsert_results(spark, rows, table, {"k": k, "data": data_dir})
     return stored.select("algorithm", "split", "metric", "value", "n_users")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import encode as enc
 from ..operators import prepare as prep
 from ..operators.clean import bad_reason, clean_pairs, pair_set, valid_rows
-from ..session import stable_key, work_path
+from ..session import run_key, work_path
 from ..sources.tables import HELD_OUT, SPLITS, read_split, read_splits
 from .sql import CLEAN_ALL, CLEAN_HELD, VALID, clean
 
@@ -66,7 +66,7 @@ def write_clean_splits(spark: SparkSession, data_dir: str, out: str) -> dict:
 
 def load_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned interactions table as written by ``write_clean_splits``."""
-    out = work_path(spark, "load_splits", stable_key(data_dir))
+    out = work_path(spark, "load_splits", run_key(spark, data_dir))
     write_clean_splits(spark, data_dir, out)
     return spark.read.parquet(f"{out}/clean").select("split", "user_id", "track_id", "count")
 

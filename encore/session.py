@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -43,15 +45,47 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 
 def stable_key(*values: object) -> str:
-    """A short hash naming a work folder for one input and parameter set.
+    """A short hash naming a work folder for one input, parameter set and code.
 
-    Reruns with the same input and parameters land in the same folder, which
-    is what lets a stopped job resume instead of starting over.
+    Reruns with the same input, parameters and library code land in the same
+    folder, which is what lets a stopped job resume instead of starting over;
+    a change of code gives a new folder, so state written by other code is
+    never picked up.
     """
-    text = "\x1f".join(str(v) for v in values)
+    text = "\x1f".join([_code_fingerprint(), *(str(v) for v in values)])
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
+@functools.lru_cache(maxsize=1)
+def _code_fingerprint() -> str:
+    root = Path(__file__).resolve().parent
+    h = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")):
+        h.update(path.relative_to(root).as_posix().encode())
+        h.update(path.read_bytes())
+    return h.hexdigest()
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Names, sizes and modification times of the files in a data folder."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return data_dir
+    it = fs.listFiles(p, True)
+    parts = []
+    while it.hasNext():
+        st = it.next()
+        parts.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()
+
+
+def run_key(spark: SparkSession, data_dir: str, *params: object) -> str:
+    """``stable_key`` of a data folder's contents and the parameters."""
+    return stable_key(data_dir, input_fingerprint(spark, data_dir), *params)
+
+
 def fresh_key() -> str:
     """A unique folder name for outputs that must not be shared between runs."""
     return uuid.uuid4().hex[:16]
