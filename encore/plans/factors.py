@@ -122,8 +122,10 @@ def held_out_ranks(users: DataFrame, tracks: DataFrame, held: DataFrame,
     )
     targets = scored.where(F.col("_t").isNotNull() & F.col("_seen").isNull()).select(
         "user_id", "track_id")
-    counts = S.count_at_least(users.join(targets.select("user_id").distinct(), "user_id"),
-                              targets, tracks, seen=seen, with_bias=True)
+    # Listeners with a held-out pair (a superset of those with targets; the
+    # kernel step keeps only listeners that have targets).
+    listeners = users.join(held.select("user_id").distinct(), "user_id", "left_semi")
+    counts = S.count_at_least(listeners, targets, tracks, seen=seen, with_bias=True)
     return scored.join(counts, ["user_id", "track_id"], "left").select(
         "user_id", "track_id", "score", F.col("n_at_least").alias("rank"))
 
