@@ -44,12 +44,13 @@ def write_clean_splits(spark: SparkSession, data_dir: str, out: str) -> dict:
     Returns the per-split stats as a dict.
     """
     raw = read_splits(spark, data_dir)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (raw.withColumn("reason", bad_reason()).where(F.col("reason").isNotNull())
-        .write.mode("overwrite").partitionBy("split").parquet(f"{out}/quarantine"))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("split").parquet(f"{out}/quarantine"))
     (clean_pairs(raw, keys=("split",))
         .select("split", "user_id", "track_id", "count")
-        .write.mode("overwrite").partitionBy("split").parquet(f"{out}/clean"))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("split").parquet(f"{out}/clean"))
     written = spark.read.parquet(f"{out}/clean").groupBy("split").agg(
         F.count(F.lit(1)).alias("written"))
     stats = (
