@@ -80,3 +80,16 @@ def test_filter_threshold_after_summing(spark, make_dir):
                                 ("v", 1, "t")], SPLIT_SCHEMA)})
     rows = {(r["user_id"], r["count"]) for r in tables.filter_low_counts(spark, d, 2).collect()}
     assert rows == {("u", 3)}
+
+
+def test_approx_top_k_with_split_clusters_is_exact_when_probing_everything(spark, sf001):
+    from encore.operators import scoring as S
+
+    users, tracks = factors.factors(spark, sf001)
+    lis = factors._listeners(spark, sf001, "validation", users)
+    n = tracks.count()
+    # Probing the whole catalogue through sub-blocks of 50 tracks gives the exact lists.
+    approx = S.approx_top_k(lis, tracks, 20, candidates=n, track_block=50)
+    exact = S.top_k(lis, tracks, 20)
+    assert sorted(tuple(r) for r in approx.select("user_id", "track_id", "rank").collect()) == \
+        sorted(tuple(r) for r in exact.select("user_id", "track_id", "rank").collect())
