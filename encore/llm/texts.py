@@ -67,6 +67,14 @@ def _power(n: int) -> list[np.ndarray]:
     return _powers
 
 
+def hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each byte range, the same wherever the bytes stand."""
+    up, down = _power(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_CODES[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * down[start])
+
+
 class Words:
     """Words of many texts: ``hash``, byte range ``start``/``end``, and ``counts`` per text."""
 
@@ -83,10 +91,7 @@ class Words:
         last[at[1:][full] - 1] = inside[at[1:][full] - 1]
         self.start, self.end = np.flatnonzero(new), np.flatnonzero(last) + 1
         self.counts = np.diff(np.searchsorted(self.start, at))
-        up, down = _power(len(data) + 1)
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_CODES[data] * up[: len(data)], out=sums[1:])
-        self.hash = mix((sums[self.end] - sums[self.start]) * down[self.start])
+        self.hash = hashes(data, self.start, self.end)
 
     def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all runs of ``n`` words within a text, and how many each text has.
