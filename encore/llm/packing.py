@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,9 @@ from encore.llm.texts import hashes, text_bytes, with_columns
 
 CAPACITY = 1024
 END = 2
-# Encoded stretches of text that a task remembers; it starts anew beyond that.
-REMEMBERED = 400_000
+# Encoded stretches of text that a worker process remembers from task to task; it
+# starts anew beyond that.
+REMEMBERED = 1_000_000
 
 # Bytes that may begin white space: ASCII, and the first bytes of U+0085, U+00A0 and U+1680 to U+3000.
 _MAYBE_SPACE = np.zeros(256, bool)
@@ -82,6 +84,11 @@ class Encoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str, end: int) -> Encoder:
+    return Encoder(tokenizer_json, end)
+
+
 def plan(lengths: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, list[tuple[int, int]]]]:
     """Sequences for so many pieces of each length: (how many alike, [(length, copies), ...])."""
     left = {k: n for k, n in lengths.items() if n}
@@ -151,7 +158,7 @@ def pack_documents(
         fields.append(StructField("ids", ArrayType(IntegerType())))
 
     def prepare():
-        encode, seen = Encoder(vocabulary.value, end), np.zeros(capacity + 1, np.int64)
+        encode, seen = _encoder(vocabulary.value, end), np.zeros(capacity + 1, np.int64)
 
         def compute(texts):
             rows, ends = [], [0]

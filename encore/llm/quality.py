@@ -23,7 +23,7 @@ from encore.llm.texts import SPACED, Words, ngrams, pieces, with_columns
 BITS = 20
 # The most that is learnt from: labelled documents, and their bytes of text.
 SAMPLE_ROWS = 12_000
-SAMPLE_BYTES = 30_000_000
+SAMPLE_BYTES = 16_000_000
 
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True

@@ -105,7 +105,7 @@ def ngrams(words: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, n
     """``Words.ngrams`` for any word codes."""
     first = np.cumsum(counts) - counts
     out = np.zeros(len(words), np.uint64)
-    for k in range(n):
+    for k in range(min(n, len(words))):
         out[: len(words) - k] += words[k:] * STEP_CODES[k]
     for i in np.flatnonzero((counts > 0) & (counts < n)):
         run = words[first[i] : first[i] + counts[i]]

@@ -19,12 +19,12 @@ from pyspark.sql.types import DoubleType, StructField
 from encore.llm.labelled import fold, labelled_sample
 from encore.llm.texts import BYTE_CODES, LOWER, SPACED, STEP_CODES, mix, pieces, text_bytes, with_columns
 
-SIZES = (3, 4, 5, 6)
+SIZES = (4, 5, 6)
 BUCKETS = 1 << 18
 WIDTH = 2
 # The most that is learnt from: labelled documents, and their bytes of text.
-SAMPLE_ROWS = 8_000
-SAMPLE_BYTES = 24_000_000
+SAMPLE_ROWS = 12_000
+SAMPLE_BYTES = 12_000_000
 
 
 def subwords(texts: pa.Array):
@@ -37,9 +37,9 @@ def subwords(texts: pa.Array):
     spaces = np.append(0, np.cumsum(data == 0x20))
     codes = BYTE_CODES[data]
     total = np.zeros(len(data), np.uint64)
-    for n in range(max(SIZES)):
+    for n in range(min(max(SIZES), len(data))):
         total[: len(data) - n] += codes[n:] * STEP_CODES[n]
-        if n + 1 in SIZES and len(data) > n:
+        if n + 1 in SIZES:
             last = len(data) - n
             # Spaces stand at the ends of an n-gram only.
             inner = spaces[n : n + last] == spaces[1 : last + 1]
@@ -70,7 +70,7 @@ class SubwordModel:
 def _bags(texts: pa.Array):
     """Distinct (text, bucket) pairs with the share of the text's n-grams in the bucket."""
     first, text, bucket, share = 0, [], [], []
-    for part in pieces(pa.record_batch([texts], ["text"]), "text"):
+    for part in pieces(pa.record_batch([texts], ["text"]), "text", 500_000):
         found = [owner * BUCKETS + place for place, owner in subwords(part.column(0))]
         keys, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
         own = keys // BUCKETS
@@ -81,6 +81,15 @@ def _bags(texts: pa.Array):
     return np.concatenate(text), np.concatenate(bucket), np.concatenate(share)
 
 
+def _summed(to: np.ndarray, share: np.ndarray, values: np.ndarray, of: np.ndarray, size: int) -> np.ndarray:
+    """Sum ``share * values[of]`` by ``to``, a block at a time to save memory."""
+    out = np.zeros(size)
+    for k in range(0, len(to), 1 << 19):
+        part = slice(k, k + (1 << 19))
+        out += np.bincount(to[part], share[part] * values[of[part]], size)
+    return out
+
+
 def train(texts: pa.Array, labels: np.ndarray, steps: int = 60, rate: float = 10.0) -> SubwordModel:
     """Fit embeddings and softmax together by Adam on the log loss of all texts.
 
@@ -96,7 +105,7 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int = 60, rate: float = 10
         return SubwordModel(np.zeros(BUCKETS, np.float32), bias)
     text, bucket, part = _bags(texts)
     useful = np.bincount(bucket, minlength=BUCKETS) > 1
-    code = np.cumsum(useful) - 1
+    code = (np.cumsum(useful) - 1).astype(np.int32)
     kept = useful[bucket]
     text, bucket, part = text[kept], code[bucket[kept]], part[kept]
     rng = np.random.default_rng(3)
@@ -105,12 +114,12 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int = 60, rate: float = 10
     target = np.eye(2)[labels]
     for step in range(1, steps + 1):
         vectors, softmax, base = state
-        mean = np.stack([np.bincount(text, part * v[bucket], len(labels)) for v in vectors], 1)
+        mean = np.stack([_summed(text, part, v, bucket, len(labels)) for v in vectors], 1)
         logits = mean @ softmax + base
         odds = np.exp(logits - logits.max(1, keepdims=True))
         error = (odds / odds.sum(1, keepdims=True) - target) / len(labels)
         back = error @ softmax.T
-        slopes = [np.stack([np.bincount(bucket, part * b[text], vectors.shape[1]) for b in back.T]),
+        slopes = [np.stack([_summed(bucket, part, b, text, vectors.shape[1]) for b in back.T]),
                   mean.T @ error, error.sum(0)]
         for x, slope, (m, v), pace, floor in zip(state, slopes, moments, (rate, 0.05, 0.05), (1e-5, 1e-9, 1e-9)):
             m += 0.1 * (slope - m)
