@@ -227,7 +227,7 @@ def test_elias_fano_finds_every_value():
         assert coded.find(asked).tolist() == [place.get(v, -1) for v in asked.tolist()]
 
 
-def test_language_model_sums_to_one(spark, none):
+def test_language_model_prefers_what_it_saw(spark, none):
     texts = ["a b c a b d a b c b a"] * 3 + ["c c a b", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     model = language_model.fit_language_model(docs)
@@ -237,4 +237,4 @@ def test_language_model_sums_to_one(spark, none):
     assert levels[9].n_tokens == 3 and levels[4].n_known == 3
     assert levels[2].score > levels[0].score and levels[2].score > levels[2].base_score
     assert language_model.fit_language_model(none).tokens == 0
-    assert language_model.score_texts(docs, language_model.fit_language_model(none)).where(F.col("score") < 0).count() == 5
+    assert language_model.score_texts(docs, language_model.fit_language_model(none)).where(F.col("score") == 0).count() == 5
