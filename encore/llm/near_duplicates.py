@@ -8,10 +8,9 @@ keys take.  Sets that share a key are candidates, and links are confirmed on the
 full sets.
 
 Sets, not documents, are compared: all copies with one set are a single row.
-Candidates are never listed pair by pair within a group that is already
-connected.  Each group is first compared with one central member, and what is
-left over is compared in full, after an exact bound has dropped the sets whose
-unshared part is too large for any link.
+An exact bound drops the sets whose unshared part is too large for any link.  The
+rest are gathered by chains of shared keys, and each such cluster is compared in
+blocks of bounded size.  A block gives one row per linked set, never its pairs.
 """
 
 from __future__ import annotations
@@ -31,6 +30,8 @@ WORDS = 5
 # pair of likeness 0.85 shares no key with probability 7e-5.
 HALVES = 8
 ROWS = 2
+# Shingles in a block of sets that are compared with each other.
+BLOCK = 1_000_000
 # Bits of the filter that spares the second pass most documents (8 MB at most).
 FILTER_BITS = 1 << 26
 
@@ -120,15 +121,50 @@ def _shingle_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
     return rows.join(chosen.select("set_id").distinct(), "set_id").dropDuplicates(["set_id"])
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of sets (``a``, ``b``) whose likeness is at least ``percent``."""
-    one = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
-    other = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
-    both = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(one, "a").join(other, "b")
-            .withColumn("both", both)
-            .where(100 * F.col("both") >= percent * (F.size("x") + F.size("y") - F.col("both")))
-            .select("a", "b"))
+def _linked_to(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the first position among those it reaches over links."""
+    sizes = np.array([len(x) for x in sets])
+    owners = np.repeat(np.arange(len(sets)), sizes)
+    _, code, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    holders = owners[np.argsort(code, kind="stable")]
+    first = np.cumsum(uses) - uses
+    labels = np.arange(len(sets))
+    for k, own in enumerate(np.split(code, np.cumsum(sizes)[:-1])):
+        own = own[uses[own] > 1]
+        n = uses[own]
+        at = np.repeat(first[own] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        both = np.bincount(holders[at], minlength=len(sets))
+        near = labels[(both > 0) & (100 * both >= percent * (sizes[k] + sizes - both))]
+        if len(near) and (near != labels[k]).any():
+            near = np.unique(np.append(near, labels[k]))
+            labels[np.isin(labels, near)] = near[0]
+    return labels
+
+
+def _confirmed(sets: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect the sets of each cluster as their full comparison does.
+
+    ``sets`` has ``cluster``, ``set_id`` and ``shingles``.  A cluster is dealt
+    into blocks of about ``BLOCK`` shingles, and each pair of blocks is a group
+    of its own, so no task holds more than two blocks.
+    """
+    blocks = sets.groupBy("cluster").agg(
+        F.ceil(F.sum(F.size("shingles")) / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    other = F.explode(F.expr("sequence(0, blocks - 1)"))
+    dealt = (sets.join(blocks, "cluster").withColumn("own", own).withColumn("other", other)
+             .select("cluster", "set_id", "shingles",
+                     F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids = table.column("set_id").to_numpy()
+        lists = table.column("shingles").combine_chunks()
+        ends = np.asarray(lists.offsets)
+        labels = _linked_to(np.split(lists.values.to_numpy()[: ends[-1]], ends[1:-1]), percent)
+        far = labels != np.arange(len(ids))
+        return pa.table({"a": ids[far], "b": ids[labels[far]]})
+
+    return dealt.groupBy("cluster", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def link_documents(docs: DataFrame, percent: int = 85, words: int = WORDS) -> DataFrame:
@@ -162,40 +198,13 @@ def link_documents(docs: DataFrame, percent: int = 85, words: int = WORDS) -> Da
              .groupBy("set_id").agg(F.count("*").alias("alone")))
     bounds = (full.select("set_id", F.size("shingles").alias("n")).join(alone, "set_id", "left")
               .withColumn("open", F.col("n") - F.coalesce("alone", F.lit(0)))
-              .where(100 * F.col("open") >= percent * F.col("n")).select("set_id", "n", "open"))
+              .where(100 * F.col("open") >= percent * F.col("n")).select("set_id"))
     members = stored(shared.join(bounds, "set_id"), "members")
 
-    def possible(n1, o1, n2, o2):
-        most = F.least(o1, o2)
-        return 100 * most >= percent * (n1 + n2 - most)
-
-    # First each bucket's members against its most shared set.
-    hubs = members.groupBy("key").agg(F.max(F.struct(
-        (F.col("open") / F.col("n")).alias("part"), "n", "set_id", "open")).alias("hub"))
-    near_hub = (members.join(hubs, "key")
-                .where(F.col("set_id") != F.col("hub.set_id"))
-                .where(possible(F.col("n"), F.col("open"), F.col("hub.n"), F.col("hub.open")))
-                .select(F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b"))
-                .distinct())
-    tried = stored(near_hub, "tried")
-    links = stored(_confirmed(tried, full, percent), "links")
-    groups = connected_components(links)
-
-    # Then all pairs that still lie in different components.
-    named = (members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-             .withColumn("component", F.coalesce("component", "set_id")))
-    mixed = (named.groupBy("key").agg(F.min("component").alias("m"), F.max("component").alias("x"))
-             .where("m <> x").select("key"))
-    open_sets = stored(named.join(mixed, "key"), "open")
-    p, q = open_sets.alias("p"), open_sets.alias("q")
-    rest = (p.join(q, (F.col("p.key") == F.col("q.key")) & (F.col("p.set_id") < F.col("q.set_id"))
-                   & (F.col("p.component") != F.col("q.component"))
-                   & possible(F.col("p.n"), F.col("p.open"), F.col("q.n"), F.col("q.open")))
-            .select(F.col("p.set_id").alias("a"), F.col("q.set_id").alias("b")).distinct()
-            .join(tried, ["a", "b"], "left_anti"))
-    more = stored(_confirmed(rest, full, percent), "links")
-    if more.take(1):
-        groups = connected_components(links.unionByName(more))
+    least = members.groupBy("key").agg(F.min("set_id").alias("b"))
+    clusters = connected_components(members.join(least, "key").select(F.col("set_id").alias("a"), "b").distinct())
+    groups = connected_components(_confirmed(
+        full.join(clusters.select(F.col("node").alias("set_id"), F.col("component").alias("cluster")), "set_id"), percent))
 
     labelled = signed.select("doc_id", "copy", "n_shingles", "set_id").join(
         groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
