@@ -104,6 +104,12 @@ def interaction_weights(pairs: DataFrame, alpha: float = 0.0) -> DataFrame:
     })
 
 
+def every_split(counts: DataFrame, splits: tuple[str, ...]) -> DataFrame:
+    """One row for each named split, with 0 in all counts of an empty one."""
+    names = counts.sparkSession.createDataFrame([(s,) for s in splits], "split string")
+    return names.join(counts, "split", "left").fillna(0).select(counts.columns)
+
+
 def dataset_shape(raw: DataFrame, pairs: DataFrame) -> DataFrame:
     """Rows, pairs, listeners and tracks per split and over all splits.
 

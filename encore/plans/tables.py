@@ -234,7 +234,7 @@ FROM ({clean('cf_train')})
 def dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, pairs, listeners and tracks per split and overall."""
     raw = read_splits(spark, data_dir)
-    return prep.dataset_shape(raw, clean_pairs(raw, keys=("split",)))
+    return prep.every_split(prep.dataset_shape(raw, clean_pairs(raw, keys=("split",))), (*SPLITS, "all"))
 
 
 DATASET_SHAPE_SQL = f"""
@@ -255,8 +255,8 @@ FROM r LEFT JOIN p USING (split)
 
 def cold_start_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out pairs whose listener or track never occurs in train."""
-    return prep.cold_start_counts(cleaned(spark, data_dir, HELD_OUT),
-                                  cleaned_split(spark, data_dir, "train"))
+    return prep.every_split(prep.cold_start_counts(
+        cleaned(spark, data_dir, HELD_OUT), cleaned_split(spark, data_dir, "train")), HELD_OUT)
 
 
 COLD_START_COUNTS_SQL = f"""
@@ -369,4 +369,4 @@ def approx_dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows exactly; pairs, listeners and tracks estimated with HLL sketches."""
     from ..operators.profile import approx_shape
 
-    return approx_shape(read_splits(spark, data_dir))
+    return prep.every_split(approx_shape(read_splits(spark, data_dir)), (*SPLITS, "all"))

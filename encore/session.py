@@ -26,7 +26,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Reads ``spark.checkpoint.dir`` from the session, then the SparkContext's
     checkpoint folder.  Only when neither is set does it name one: a folder
     under the session's warehouse directory (shared storage on a cluster),
-    which it also registers as the SparkContext checkpoint folder.
+    which it also registers as the SparkContext checkpoint folder.  On a cluster
+    it refuses a warehouse on a local disk, which other machines can't read.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -35,6 +36,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if opt.isDefined():
         return str(opt.get()).rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if warehouse.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(f"{warehouse}/_encore_checkpoints")
     return str(spark.sparkContext._jsc.sc().getCheckpointDir().get()).rstrip("/")
 

@@ -27,7 +27,7 @@ MARKER = "_MODEL"
 
 
 class ModelExists(FileExistsError):
-    """The model folder already holds a model and overwrite was not asked."""
+    """The model folder already holds files and overwrite was not asked."""
 
 
 def is_saved(spark: SparkSession, path: str) -> bool:
@@ -35,9 +35,9 @@ def is_saved(spark: SparkSession, path: str) -> bool:
 
 
 def new_version(spark: SparkSession, path: str, overwrite: bool) -> str:
-    """A fresh version folder under ``path``; refuses a saved model unless ``overwrite``."""
-    if is_saved(spark, path) and not overwrite:
-        raise ModelExists(f"{path} holds a model; pass overwrite=True to replace it")
+    """A fresh version folder under ``path``; refuses a folder that holds anything unless ``overwrite``."""
+    if fs.children(spark, path) and not overwrite:
+        raise ModelExists(f"{path} is not empty; pass overwrite=True to replace the model")
     return f"{path.rstrip('/')}/v={fresh_key()}"
 
 
