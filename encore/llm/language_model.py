@@ -7,20 +7,21 @@ context's successors are one interval of it, and a successor is searched there.
 Probabilities are interpolated with absolute discounts and held in 8 bits.
 
 Levels are cut into ranges of contexts that separate tasks build.  The ranges are
-files on the shared storage.  Spark copies them to each executor's disk and tasks
-map them into memory, so neither the driver nor a task ever holds the model.
+files on the shared storage, which tasks map into memory, so neither the driver nor
+a task ever holds the model.  Where the storage is no mounted file system, Spark
+first copies the files to each executor's disk.
 """
 
 from __future__ import annotations
 
-import io
+import json
+import mmap
 import os
-import tempfile
 from dataclasses import dataclass
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,19 +112,27 @@ class Level:
     size: int
 
 
+# Stands before the arrays in a range's file, which holds them uncompressed.
+_MARK = b"\x93encore n-gram range\x93"
+
+
+def _packed(arrays: dict[str, np.ndarray]) -> bytes:
+    about = json.dumps([(k, x.dtype.str, len(x)) for k, x in arrays.items()]).encode()
+    return b"".join([_MARK, len(about).to_bytes(8, "little"), about, *(x.tobytes() for x in arrays.values())])
+
+
 def _mapped(name: str) -> dict[str, np.ndarray]:
-    """Arrays of a range, mapped from a file that vanishes when the task's process ends."""
-    table = pq.read_table(SparkFiles.get(name), columns=["data"], partitioning=None)
-    with np.load(io.BytesIO(table.column("data")[0].as_py())) as found, tempfile.TemporaryFile() as file:
-        arrays = {k: found[k] for k in found.files}
-        for x in arrays.values():
-            file.write(x.tobytes() + b"\0" * (-x.nbytes % 64))
-        file.flush()
-        data = np.memmap(file, np.uint8, "r")
-    at, out = 0, {}
-    for k, x in arrays.items():
-        out[k] = data[at : at + x.nbytes].view(x.dtype)
-        at += x.nbytes + -x.nbytes % 64
+    """Arrays of a range, mapped from its file.  Only those that are searched are copied."""
+    path = unquote(urlparse(name).path) if name.startswith("file:") else SparkFiles.get(os.path.basename(name))
+    with open(path, "rb") as file:
+        data = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+    at = data.find(_MARK) + len(_MARK) + 8
+    size = int.from_bytes(data[at - 8 : at], "little")
+    out, place = {}, at + size
+    for k, kind, n in json.loads(data[at : at + size]):
+        x = np.frombuffer(data, kind, n, place)
+        out[k] = x.copy() if k in ("about", "zeros", "context") else x
+        place += x.nbytes
     return out
 
 
@@ -155,10 +164,10 @@ def _look_up(level: Level, contexts: np.ndarray, values: np.ndarray):
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word codes of each text with an end mark, and their numbers."""
+    """52-bit word codes of each text with an end mark, and their numbers."""
     words = Words(texts)
     codes = np.insert(words.hash, np.cumsum(words.counts), _END)
-    return (codes >> np.uint64(1)).astype(np.int64), words.counts + 1
+    return (codes >> np.uint64(12)).astype(np.int64), words.counts + 1
 
 
 def _walk(levels: list[Level], codes: np.ndarray, counts: np.ndarray):
@@ -229,19 +238,18 @@ def _level(counts: DataFrame, levels: list[Level]) -> Level:
             share = _code((n - DISCOUNT) / _context_counts(levels[-1], own)[which])
             kept = np.add.reduceat(_SHARES[share], first)
             arrays |= {"share": share, "context": own, "rest": _code(np.maximum(1 - kept, 1e-9))}
-        file = io.BytesIO()
-        np.savez(file, **arrays)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([context[0]]), pa.array([len(keys)]), pa.array([file.getvalue()])], ["context", "size", "data"])
+            [pa.array([context[0]]), pa.array([len(keys)]), pa.array([_packed(arrays)])], ["context", "size", "data"])
 
     ranges = counts.withColumn("context", F.expr(f"key div {words}")).repartitionByRange(parts, "context")
     coded = stored(ranges.sortWithinPartitions("key").select("key", "n").mapInArrow(
-        code, "context long, size long, data binary"), "level")
+        code, "context long, size long, data binary"), "level", compression="uncompressed")
     about = coded.select("context", "size", F.input_file_name().alias("file")).orderBy("context").collect()
     for row in about:
-        coded.sparkSession.sparkContext.addFile(row.file)
+        if not row.file.startswith("file:"):
+            coded.sparkSession.sparkContext.addFile(row.file)
     sizes = [r["size"] for r in about]
-    return Level([os.path.basename(r.file) for r in about], np.array([r.context for r in about], np.int64),
+    return Level([r.file for r in about], np.array([r.context for r in about], np.int64),
                  np.cumsum([0, *sizes])[:-1], sum(sizes))
 
 

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from encore.session import fresh_key, work_path
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared work folder and read it back.
 
     This cuts the lineage with a copy that survives lost executors, and gives
     the planner real sizes.
     """
     path = work_path(df.sparkSession, "corpus", f"{name}-{fresh_key()}")
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
