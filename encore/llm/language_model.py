@@ -140,7 +140,12 @@ _open: dict[str, tuple[EliasFano, dict]] = {}
 
 
 def _look_up(level: Level, contexts: np.ndarray, values: np.ndarray):
-    """Place, count, share of the context, and what the context leaves to shorter ones."""
+    """Place, count, share of the context, and what the context leaves to shorter ones.
+
+    Equal values have equal contexts.  Each is looked up once, in rising order.
+    """
+    values, first, back = np.unique(values, return_index=True, return_inverse=True)
+    contexts = contexts[first]
     place, count = np.full(len(values), -1), np.zeros(len(values), np.int64)
     share, rest = np.zeros(len(values)), np.ones(len(values))
     which = np.searchsorted(level.contexts, contexts, side="right") - 1
@@ -160,7 +165,7 @@ def _look_up(level: Level, contexts: np.ndarray, values: np.ndarray):
             at = np.minimum(np.searchsorted(parts["context"], contexts[here]), len(parts["context"]) - 1)
             known = parts["context"][at] == contexts[here]
             rest[here[known]] = _SHARES[parts["rest"][at[known]]]
-    return place, count, share, rest
+    return place[back], count[back], share[back], rest[back]
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -182,8 +187,9 @@ def _walk(levels: list[Level], codes: np.ndarray, counts: np.ndarray):
         place = np.full(len(codes), -1)
         share, rest = np.zeros(len(codes)), np.ones(len(codes))
         known = np.flatnonzero(context >= 0)
-        keys = context[known] * levels[0].size + np.maximum(word[known], 0)
-        found = _look_up(level, context[known], np.where(word[known] >= 0, keys, -1))
+        # An unknown word still needs what its context leaves, under a key that no n-gram has.
+        keys = np.where(word[known] >= 0, context[known] * levels[0].size + word[known], -1 - context[known])
+        found = _look_up(level, context[known], keys)
         place[known], _, share[known], rest[known] = found
         yield place, None, share, rest
 
