@@ -235,6 +235,7 @@ def test_language_model_prefers_what_it_saw(spark, none):
     asked = spark.createDataFrame([(k, f"a b {w}") for k, w in enumerate(nexts)] + [(9, "a b")], "doc_id long, text string")
     levels = {r.doc_id: r for r in language_model.score_texts(asked, model).collect()}
     assert levels[9].n_tokens == 3 and levels[4].n_known == 3
-    assert levels[2].score > levels[0].score and levels[2].score > levels[2].base_score
+    # "a b c" comes twice as often as "a b d", and no text ends after either.
+    assert levels[2].score > levels[3].score > levels[4].score
     assert language_model.fit_language_model(none).tokens == 0
     assert language_model.score_texts(docs, language_model.fit_language_model(none)).where(F.col("score") == 0).count() == 5
