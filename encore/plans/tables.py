@@ -14,7 +14,17 @@ from ..operators import encode as enc
 from ..operators import prepare as prep
 from ..operators.clean import bad_reason, clean_pairs, pair_set, valid_rows
 from ..session import run_key, work_path
-from ..sources.tables import HELD_OUT, SPLITS, read_split, read_splits
+from ..sources.models import current_version, new_version, publish
+from ..sources.tables import (
+    HELD_OUT,
+    INTERACTIONS,
+    SPLIT_TABLES,
+    SPLITS,
+    check_files,
+    read_split,
+    read_splits,
+    table_path,
+)
 from .sql import CLEAN_ALL, CLEAN_HELD, VALID, clean
 
 
@@ -35,41 +45,40 @@ def cleaned_split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
 def write_clean_splits(spark: SparkSession, data_dir: str, out: str) -> dict:
     """Validate, quarantine, merge and write the cleaned interactions table.
 
-    * schemas are checked from the file footers before any row is read;
-    * bad rows go to ``out/quarantine`` with their split and reason;
-    * the cleaned table goes to ``out/clean``, partitioned by split; a rerun
-      replaces each written split (dynamic partition overwrite);
-    * ``out/stats`` records rows read, quarantined and written per split.
+    * the schema of every file is checked before any row is read;
+    * bad rows go to ``quarantine`` with their split and reason;
+    * the cleaned table goes to ``clean``, with one folder for each split;
+    * ``stats`` records rows read, quarantined and written per split.
+
+    All three lie in a new version folder under ``out``, which takes the place
+    of the earlier one when it is complete.  So a rerun replaces every split,
+    also one that has become empty, and readers never see a mix.
 
     Returns the per-split stats as a dict.
     """
-    raw = read_splits(spark, data_dir)
-    (raw.withColumn("reason", bad_reason()).where(F.col("reason").isNotNull())
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("split").parquet(f"{out}/quarantine"))
-    (clean_pairs(raw, keys=("split",))
-        .select("split", "user_id", "track_id", "count")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("split").parquet(f"{out}/clean"))
-    written = spark.read.parquet(f"{out}/clean").groupBy("split").agg(
-        F.count(F.lit(1)).alias("written"))
-    stats = (
-        raw.groupBy("split").agg(
-            F.count(F.lit(1)).alias("read"),
-            F.count_if(~F.coalesce(
-                F.col("user_id").isNotNull() & F.col("track_id").isNotNull()
-                & (F.col("count") >= 1), F.lit(False))).alias("quarantined"),
-        ).join(written, "split", "left")
-    )
-    stats.coalesce(1).write.mode("overwrite").parquet(f"{out}/stats")
-    return {r["split"]: r.asDict() for r in spark.read.parquet(f"{out}/stats").collect()}
+    for split in SPLITS:
+        check_files(spark, table_path(data_dir, SPLIT_TABLES[split]), INTERACTIONS)
+    version = new_version(spark, out, overwrite=True)
+    stats = []
+    for split in SPLITS:
+        raw = read_split(spark, data_dir, split)
+        bad, good = f"{version}/quarantine/split={split}", f"{version}/clean/split={split}"
+        raw.withColumn("reason", bad_reason()).where("reason is not null").write.parquet(bad)
+        clean_pairs(raw).select("user_id", "track_id", "count").write.parquet(good)
+        # Row counts come from the file footers.
+        stats.append((split, raw.count(), *(spark.read.parquet(p).count() for p in (bad, good))))
+    stats = spark.createDataFrame(stats, "split string, read long, quarantined long, written long")
+    stats.coalesce(1).write.parquet(f"{version}/stats")
+    publish(spark, out, version)
+    return {r["split"]: r.asDict() for r in stats.collect()}
 
 
 def load_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned interactions table as written by ``write_clean_splits``."""
     out = work_path(spark, "load_splits", run_key(spark, data_dir))
     write_clean_splits(spark, data_dir, out)
-    return spark.read.parquet(f"{out}/clean").select("split", "user_id", "track_id", "count")
+    return (spark.read.parquet(f"{current_version(spark, out)}/clean")
+            .select("split", "user_id", "track_id", "count"))
 
 
 LOAD_SPLITS_SQL = CLEAN_ALL

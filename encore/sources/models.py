@@ -6,7 +6,7 @@ A model folder holds versions and a pointer to the current one::
     <path>/v=<id>/track_ids    id string, idx int
     <path>/v=<id>/users        idx int, features array<float>, bias float
     <path>/v=<id>/tracks       idx int, features array<float>, bias float
-    <path>/_MODEL              names the current version; written last
+    <path>/_CURRENT            names the current version; written last
 
 Saving to a folder that already holds a model fails unless ``overwrite`` is
 asked.  An overwrite writes a new version and then moves the pointer, so a
@@ -23,7 +23,7 @@ from ..operators.encode import sorted_dictionary
 from ..session import fresh_key
 from . import fs
 
-MARKER = "_MODEL"
+MARKER = "_CURRENT"
 
 
 class ModelExists(FileExistsError):
@@ -42,14 +42,14 @@ def new_version(spark: SparkSession, path: str, overwrite: bool) -> str:
 
 
 def publish(spark: SparkSession, path: str, version_dir: str) -> None:
-    """Make ``version_dir`` the current version of the model at ``path``."""
+    """Make ``version_dir`` the current version of what is kept at ``path``."""
     fs.write_text(spark, f"{path.rstrip('/')}/{MARKER}", version_dir.rsplit("/", 1)[1] + "\n")
 
 
 def current_version(spark: SparkSession, path: str) -> str:
-    """The folder of the current version (raises when no model is saved)."""
+    """The folder of the current version (raises when nothing is saved)."""
     if not is_saved(spark, path):
-        raise FileNotFoundError(f"no complete model at {path}")
+        raise FileNotFoundError(f"nothing complete at {path}")
     name = fs.read_text(spark, f"{path.rstrip('/')}/{MARKER}").strip()
     return f"{path.rstrip('/')}/{name}"
 

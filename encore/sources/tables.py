@@ -8,12 +8,15 @@ pushed into the Parquet scan by Catalyst.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from . import fs
+
 # The three stored splits of the interaction data and their table names.
 SPLIT_TABLES = {"train": "cf_train", "validation": "cf_validation", "test": "cf_test"}
 SPLITS = tuple(SPLIT_TABLES)
@@ -95,6 +98,29 @@ def read_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return df
 
 
+def check_files(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Refuse a Parquet table when any of its files has other columns or types.
+
+    A reader takes the schema of one file and fills what others lack with nulls,
+    so every footer is looked at.  No rows are read.
+    """
+    parquet, conf = spark.sparkContext._jvm.org.apache.parquet.hadoop, spark.sparkContext._jsc.hadoopConfiguration()
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+
+    def footer(file: str) -> str:
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(path_of(file), conf))
+        try:
+            return str(reader.getFileMetaData().getSchema().toString())
+        finally:
+            reader.close()
+
+    files = fs.data_files(spark, path)
+    with ThreadPoolExecutor(32) as pool:
+        one_of_each = dict(zip(pool.map(footer, files), files))
+    for file in one_of_each.values():
+        check_schema(spark.read.parquet(file).schema, schema, file)
+
+
 def read_split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     """One stored split as ``user_id, count, track_id``."""
     return read_checked(spark, table_path(data_dir, SPLIT_TABLES[split]), INTERACTIONS)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources import fs
-from ..sources.tables import check_schema
+from ..sources.tables import check_files
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -37,11 +37,11 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files: int | None = None) -> DataFrame:
     """Stream Parquet files at ``path`` with a declared schema.
 
-    Files present at start are checked first (all footers, merged) and a
-    schema that differs from the declared one is refused.
+    The footer of each file present at start is checked first, and a schema
+    that differs from the declared one is refused.
     """
     if fs.exists(spark, path):
-        check_schema(spark.read.option("mergeSchema", "true").parquet(path).schema, schema, path)
+        check_files(spark, path, schema)
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
