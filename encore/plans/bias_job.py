@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import bias as B
-from ..operators.clean import clean_pairs, pair_set
+from ..operators.clean import clean_pairs, valid_rows
 from ..operators.metrics import per_list_metrics
 from ..session import fresh_key, work_path
-from ..sources.tables import read_split
+from ..sources.tables import HELD_OUT, read_split, read_splits
 from .sql import clean
 
 
@@ -98,6 +98,27 @@ SELECT user_id, track_id, score, CAST(rank AS INTEGER) AS rank FROM (
 """
 
 
+def recommend_bias_for_split(spark: SparkSession, data_dir: str, n: int = 500,
+                             damping: float = 5.0) -> DataFrame:
+    """Top-n unseen train tracks by bias score for the listeners of each held-out split.
+
+    A listener of both splits is listed once and gets the same list in both.
+    """
+    train = clean_pairs(read_split(spark, data_dir, "train")).persist()
+    held = valid_rows(read_splits(spark, data_dir, HELD_OUT)).select("split", "user_id").distinct()
+    recs = B.recommend_bias(B.fit_bias(train, damping), held.select("user_id"),
+                            train.select("user_id", "track_id"), n)
+    return held.join(recs, "user_id").select("split", "user_id", "track_id", "score", "rank")
+
+
+RECOMMEND_BIAS_FOR_SPLIT_SQL = f"""
+SELECT 'test' AS split, user_id, track_id, score, rank FROM ({RECOMMEND_BIAS_SQL})
+UNION ALL
+SELECT 'validation', user_id, track_id, score, rank
+FROM ({RECOMMEND_BIAS_SQL.replace('cf_test', 'cf_validation')})
+"""
+
+
 def bias_metrics(recs: DataFrame, test: DataFrame) -> DataFrame:
     """Mean list precision and graded NDCG over test listeners: ``model, metric, value, n_users``."""
     entries = recs.select(F.lit("bias").alias("algorithm"), F.lit("test").alias("split"),

@@ -281,3 +281,28 @@ def approx_recommend_factors(spark: SparkSession, data_dir: str, k: int = 100) -
     """Approximate top-k by dot product for validation listeners (clustered probing)."""
     users, tracks = factors(spark, data_dir)
     return S.approx_top_k(_listeners(spark, data_dir, "validation", users), tracks, k)
+
+
+def similar_tracks(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` tracks most like each track of a saved model, by the cosine of their factors.
+
+    Tracks whose factors are all 0 have no direction and are left out.
+    """
+    norm = F.sqrt(F.aggregate("features", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
+    tracks = (read_factors(spark, data_dir, "track").withColumn("norm", norm).where("norm > 0")
+              .select("track_id", F.transform("features", lambda x: x / F.col("norm")).alias("features")))
+    itself = tracks.select(F.col("track_id").alias("user_id"), "track_id")
+    found = S.top_k(tracks.withColumnRenamed("track_id", "user_id"), tracks, k, seen=itself)
+    return found.select(F.col("user_id").alias("track_id"), F.col("track_id").alias("similar_id"),
+                        F.col("score").alias("similarity"), "rank")
+
+
+SIMILAR_TRACKS_SQL = """
+WITH t AS (SELECT track_id, CAST(features AS DOUBLE[]) AS f FROM track_factors),
+n AS (SELECT track_id, f, sqrt(list_dot_product(f, f)) AS norm FROM t WHERE list_dot_product(f, f) > 0),
+s AS (SELECT a.track_id, b.track_id AS similar_id, list_dot_product(a.f, b.f) / (a.norm * b.norm) AS similarity
+      FROM n a JOIN n b ON a.track_id <> b.track_id)
+SELECT track_id, similar_id, similarity, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY track_id ORDER BY round(similarity, 9) DESC, similar_id) AS rank
+  FROM s) WHERE rank <= 10
+"""

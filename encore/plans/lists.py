@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import metrics as M
 from ..operators.clean import LIST_KEYS, clean_lists, pair_set
+from ..operators.encode import dense_index
 from ..session import run_key, work_path
 from ..sources.tables import HELD_OUT, read_rec_lists, read_split, read_splits
 from .sql import CLEAN_HELD, CLEAN_LISTS, VALID, clean
@@ -270,3 +271,40 @@ def ranking_metrics_report(spark: SparkSession, data_dir: str, k: int = 20,
     table = table or work_path(spark, "results", run_key(spark, data_dir), "ranking_metrics")
     stored = upsert_results(spark, rows, table, {"k": k, "data": data_dir})
     return stored.select("algorithm", "split", "metric", "value", "n_users")
+
+
+def catalogue_coverage(spark: SparkSession, data_dir: str, percent: int = 1) -> DataFrame:
+    """How much of the catalogue the saved lists reach, and how far they lean on popular tracks.
+
+    The catalogue is all train tracks; popular are the ``percent`` of them
+    (rounded up) with the most listeners.  A list that was written twice or
+    repeats a track counts each track once.
+    """
+    listeners = (pair_set(read_split(spark, data_dir, "train")).groupBy("track_id")
+                 .agg(F.count(F.lit(1)).alias("listeners")))
+    n = listeners.count()
+    catalogue = dense_index(listeners, [F.desc("listeners"), F.asc("track_id")], name="pos").select(
+        "track_id", (F.col("pos") < -(-n * percent // 100)).alias("popular"))
+    # Entries are counted per track first, so the join sees no hot track.
+    entries = (read_rec_lists(spark, data_dir).select("algorithm", "split", "user_id", "track_id").distinct()
+               .groupBy("algorithm", "split", "track_id").agg(F.count(F.lit(1)).alias("entries")))
+    found = entries.join(catalogue, "track_id", "left").groupBy("algorithm", "split").agg(
+        F.count("popular").alias("listed"), F.sum("entries").alias("entries"),
+        F.sum(F.when(F.col("popular"), F.col("entries")).otherwise(0)).alias("popular_entries"))
+    return found.select(
+        "algorithm", "split", F.lit(n).cast("long").alias("catalogue"), "listed",
+        F.try_divide("listed", F.lit(n)).alias("coverage"), "entries", "popular_entries",
+        (F.col("popular_entries") / F.col("entries")).alias("popular_share"))
+
+
+CATALOGUE_COVERAGE_SQL = f"""
+WITH t AS (SELECT track_id, count(DISTINCT user_id) AS listeners FROM cf_train WHERE {VALID} GROUP BY track_id),
+n AS (SELECT count(*) AS n FROM t),
+c AS (SELECT track_id, ROW_NUMBER() OVER (ORDER BY listeners DESC, track_id) <= ceil(n / 100.0) AS popular FROM t, n),
+e AS (SELECT DISTINCT algorithm, split, user_id, track_id FROM rec_lists)
+SELECT algorithm, split, (SELECT n FROM n) AS catalogue, count(DISTINCT c.track_id) AS listed,
+       count(DISTINCT c.track_id) / (SELECT n FROM n) AS coverage, count(*) AS entries,
+       count(*) FILTER (WHERE popular) AS popular_entries,
+       count(*) FILTER (WHERE popular) / count(*) AS popular_share
+FROM e LEFT JOIN c USING (track_id) GROUP BY algorithm, split
+"""

@@ -1,5 +1,7 @@
 """Restarted jobs, empty splits, and results that don't depend on the cluster."""
 
+import hashlib
+
 import numpy as np
 import pytest
 
@@ -46,3 +48,30 @@ def test_saving_refuses_a_folder_with_other_files(spark, tmp_path):
     fs.write_text(spark, str(tmp_path / "notes.txt"), "kept")
     with pytest.raises(models.ModelExists):
         models.new_version(spark, str(tmp_path), overwrite=False)
+
+
+def test_minibatches_are_steps_over_hashed_parts(spark, make_dir):
+    rng = np.random.default_rng(6)
+    users, tracks = ([(f"{kind}{k}", rng.normal(size=3).tolist(), 0.1 * k) for k in range(8)] for kind in "ut")
+    pairs = [(f"u{u}", 1, f"t{t}") for u in range(7) for t in range(8) if (u + t) % 3]
+    d = make_dir({
+        "cf_train": (pairs, SPLIT_SCHEMA),
+        "user_factors": (users, "user_id string, features array<float>, bias float"),
+        "track_factors": (tracks, "track_id string, features array<float>, bias float")})
+    found = {r.id: [r.bias, *r.features] for r in logistic_mf_job.logistic_mf_minibatch_step(spark, d, batches=3).collect()}
+    state = {k: np.float32([b, *f]).astype(float) for k, f, b in users + tracks}
+    start, sums = {k: v.copy() for k, v in state.items()}, {k: np.ones(4) for k in state}
+    for batch in range(3):
+        slopes = {k: np.zeros(4) for k in state}
+        for u, _, t in pairs:
+            if int(3 * int(hashlib.md5(f"42:{u}:{t}".encode()).hexdigest()[:8], 16) / 2**32) == batch:
+                p, q = state[u], state[t]
+                e = 1 / (1 + np.exp(-(p[1:] @ q[1:] + p[0] + q[0]))) - 1
+                slopes[u] += e * np.append(1, q[1:])
+                slopes[t] += e * np.append(1, p[1:])
+        for k, g in slopes.items():
+            sums[k] += g * g
+            state[k] = state[k] - 0.05 * g / np.sqrt(sums[k])
+    assert set(found) == set(state)
+    assert all(np.allclose(found[k], state[k], atol=1e-9) for k in state)
+    assert np.array_equal(found["u7"], start["u7"])  # a listener without pairs
