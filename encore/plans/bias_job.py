@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..operators import bias as B
 from ..operators.clean import clean_pairs, valid_rows
 from ..operators.metrics import per_list_metrics
+from ..operators.prepare import sample_fraction
 from ..session import fresh_key, work_path
 from ..sources.tables import HELD_OUT, read_split, read_splits
 from .sql import clean
@@ -137,17 +138,18 @@ def bias_metrics(recs: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def run_bias_job(spark: SparkSession, data_dir: str, results_path: str,
-                 damping: float = 5.0, n: int = 500) -> DataFrame:
+                 damping: float = 5.0, n: int = 500, fraction: float = 1.0) -> DataFrame:
     """Entry point of the bias job.
 
     Reads the splits with their declared schema (refusing other shapes),
     times loading apart from fitting and evaluation, and appends a results
     record (model, both metrics, load and train seconds) to
-    ``results_path``.  Returns the metric rows.
+    ``results_path``.  Returns the metric rows.  A ``fraction`` below 1 runs the
+    job on that share of the cleaned pairs, chosen by a hash.
     """
     t0 = time.perf_counter()
-    train = clean_pairs(read_split(spark, data_dir, "train")).persist()
-    test = clean_pairs(read_split(spark, data_dir, "test")).persist()
+    train, test = (sample_fraction(clean_pairs(read_split(spark, data_dir, s)), fraction).persist()
+                   for s in ("train", "test"))
     train.count()
     test.count()
     load_s = time.perf_counter() - t0

@@ -18,12 +18,11 @@ from ..sources.models import current_version, new_version, publish
 from ..sources.tables import (
     HELD_OUT,
     INTERACTIONS,
-    SPLIT_TABLES,
     SPLITS,
     check_files,
     read_split,
     read_splits,
-    table_path,
+    split_path,
 )
 from .sql import CLEAN_ALL, CLEAN_HELD, VALID, clean
 
@@ -57,7 +56,7 @@ def write_clean_splits(spark: SparkSession, data_dir: str, out: str) -> dict:
     Returns the per-split stats as a dict.
     """
     for split in SPLITS:
-        check_files(spark, table_path(data_dir, SPLIT_TABLES[split]), INTERACTIONS)
+        check_files(spark, split_path(data_dir, split), INTERACTIONS)
     version = new_version(spark, out, overwrite=True)
     stats = []
     for split in SPLITS:

@@ -79,6 +79,11 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def split_path(data: str | dict[str, str], split: str) -> str:
+    """Where a split is stored: in a data folder, or at the path that ``data`` gives for it."""
+    return data[split] if isinstance(data, dict) else table_path(data, SPLIT_TABLES[split])
+
+
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
@@ -121,9 +126,9 @@ def check_files(spark: SparkSession, path: str, schema: T.StructType) -> None:
         check_schema(spark.read.parquet(file).schema, schema, file)
 
 
-def read_split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
+def read_split(spark: SparkSession, data_dir: str | dict[str, str], split: str) -> DataFrame:
     """One stored split as ``user_id, count, track_id``."""
-    return read_checked(spark, table_path(data_dir, SPLIT_TABLES[split]), INTERACTIONS)
+    return read_checked(spark, split_path(data_dir, split), INTERACTIONS)
 
 
 def read_splits(spark: SparkSession, data_dir: str, splits=SPLITS) -> DataFrame:

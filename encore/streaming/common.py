@@ -4,12 +4,14 @@ A changelog table is a folder of ``batch_id=N`` parts.  Each micro-batch
 overwrites only its own part, so replaying a batch after a failure (which
 Structured Streaming does for foreachBatch sinks) writes the same rows again
 instead of adding them twice.  The table's current state is the latest row
-per key; readers compute it with one aggregation, so updates never rewrite
-earlier parts.
+per key.  Every ``MERGED_AFTER`` batches it is written as one table beside the
+parts, so readers need only that table and the parts since then.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,10 @@ from ..sources import fs
 from ..sources.tables import check_files
 
 
+# Batches after which the state of a changelog is written as one table.
+MERGED_AFTER = 10
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path a file stream source can list.
 
@@ -53,6 +59,24 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
 
 
+def _numbers(spark: SparkSession, path: str, name: str) -> list[int]:
+    return [int(n.split("=")[1]) for n in fs.children(spark, path) if n.startswith(f"{name}=")]
+
+
+def _merged(spark: SparkSession, path: str) -> list[int]:
+    """Batches whose state was written in full."""
+    return [n for n in _numbers(spark, f"{path}-merged", "upto")
+            if fs.complete(spark, f"{path}-merged/upto={n}")]
+
+
+def write_changes(df: DataFrame, path: str, batch_id: int, keys: list[str], columns: list[str]) -> None:
+    """Write a micro-batch's part of a changelog, and the whole state when it is due."""
+    spark = df.sparkSession
+    write_batch(df, path, batch_id)
+    if batch_id - max(_merged(spark, path), default=-1) >= MERGED_AFTER:
+        current(spark, path, keys, columns).write.mode("overwrite").parquet(f"{path}-merged/upto={int(batch_id)}")
+
+
 def current(spark: SparkSession, path: str, keys: list[str], columns: list[str],
             before: int | None = None) -> DataFrame | None:
     """Latest row per key of a changelog table (None while it is empty).
@@ -60,11 +84,17 @@ def current(spark: SparkSession, path: str, keys: list[str], columns: list[str],
     ``before`` limits the view to parts older than that batch, which is the
     state a replayed batch must compare against.
     """
-    if not any(n.startswith("batch_id=") for n in fs.children(spark, path)):
+    end = float("inf") if before is None else before
+    base = max((n for n in _merged(spark, path) if n < end), default=-1)
+    parts = [f"{path}/batch_id={n}" for n in _numbers(spark, path, "batch_id") if base < n < end]
+    found = []
+    if base >= 0:
+        found.append(spark.read.parquet(f"{path}-merged/upto={base}").withColumn("batch_id", F.lit(base)))
+    if parts:
+        found.append(spark.read.option("basePath", path).parquet(*parts))
+    if not found:
         return None
-    log = spark.read.parquet(path)
-    if before is not None:
-        log = log.where(F.col("batch_id") < before)
+    log = reduce(DataFrame.unionByName, [x.select(*keys, *columns, "batch_id") for x in found])
     latest = F.max_by(F.struct(*columns), "batch_id")
     return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[f"_v.{c}" for c in columns])
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import history as H
 from ..operators import metrics as M
 from ..sources.tables import HISTORY, REC_LISTS
-from .common import current, read_stream, run_until_done, write_batch
+from .common import current, read_stream, run_until_done, write_batch, write_changes
 
 RUN_COLUMNS = ["run", "rounds", "stop_step", "kept_step", "kept_valid_score", "kept_test_score"]
 
@@ -44,13 +44,13 @@ def stream_early_stop(spark: SparkSession, path: str, out: str, patience: int =
     round_cols = ["run", "epochs", "valid_score", "test_score", "logged_at"]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/rounds", batch_id)
+        write_changes(batch, f"{out}/rounds", batch_id, ["run_id", "step"], round_cols)
         changed = batch.select("run_id").distinct()
         rounds = current(spark, f"{out}/rounds", ["run_id", "step"], round_cols) \
             .join(changed, "run_id", "left_semi")
         decided = H.early_stop_rounds(rounds, patience)
         before = current(spark, f"{out}/runs", ["run_id"], RUN_COLUMNS, before=batch_id)
-        write_batch(decided, f"{out}/runs", batch_id)
+        write_changes(decided, f"{out}/runs", batch_id, ["run_id"], RUN_COLUMNS)
         stopped = decided.where(F.col("stop_step").isNotNull())
         if before is not None:
             stopped = stopped.join(before.where(F.col("stop_step").isNotNull()),
@@ -88,13 +88,13 @@ def stream_ranking_metrics(spark: SparkSession, path: str, truth_pairs: DataFram
     truth = truth_pairs.persist()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/entries", batch_id)
+        write_changes(batch, f"{out}/entries", batch_id, [*LIST_KEYS, "track_id"], ["rank0", "score"])
         changed = batch.select(*LIST_KEYS).distinct()
         rows = current(spark, f"{out}/entries", [*LIST_KEYS, "track_id"], ["rank0", "score"]) \
             .join(changed, LIST_KEYS, "left_semi")
         w = Window.partitionBy(*LIST_KEYS).orderBy("rank0", "track_id")
         lists = rows.withColumn("rank", F.row_number().over(w))
-        write_batch(M.per_list_metrics(lists, truth, k), f"{out}/lists", batch_id)
+        write_changes(M.per_list_metrics(lists, truth, k), f"{out}/lists", batch_id, LIST_KEYS, PER_LIST)
         per_list = current(spark, f"{out}/lists", LIST_KEYS, PER_LIST)
         write_batch(M.metrics_long(per_list, k).withColumn("n_users", F.col("n_users").cast("long")),
                     f"{out}/results", batch_id)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..operators import bias as B
 from ..operators.clean import bad_reason, is_valid
 from ..sources.tables import HELD_OUT, INTERACTIONS, SPLIT_TABLES, SPLITS, table_path
-from .common import current, read_stream, run_until_done, write_batch
+from .common import current, read_stream, run_until_done, write_batch, write_changes
 
 PAIR = ["split", "user_id", "track_id"]
 
@@ -65,7 +65,7 @@ def ingest_splits(spark: SparkSession, paths: dict[str, str], out: str,
     run_until_done(raw.writeStream.foreachBatch(side_outputs)
                    .option("checkpointLocation", f"{out}/_checkpoints/raw"), "ingest_raw")
     run_until_done(pair_totals(raw).writeStream.outputMode("update")
-                   .foreachBatch(lambda df, bid: write_batch(df, f"{out}/clean", bid))
+                   .foreachBatch(lambda df, bid: write_changes(df, f"{out}/clean", bid, PAIR, ["count"]))
                    .option("checkpointLocation", f"{out}/_checkpoints/clean"), "ingest_clean")
     return cleaned_table(spark, out)
 
@@ -87,7 +87,8 @@ def stream_truth(spark: SparkSession, paths: dict[str, str], out: str,
         F.collect_set("track_id").alias("items"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("items", F.sort_array("items")), f"{out}/truth", batch_id)
+        write_changes(batch.withColumn("items", F.sort_array("items")), f"{out}/truth", batch_id,
+                      ["split", "user_id"], ["items"])
 
     run_until_done(sets.writeStream.outputMode("update").foreachBatch(publish)
                    .option("checkpointLocation", f"{out}/_checkpoints/truth"), "truth_sets")
@@ -109,7 +110,7 @@ def stream_bias(spark: SparkSession, paths: dict[str, str], out: str, damping: f
     raw = split_streams(spark, paths, ("train",), max_files)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/pairs", batch_id)
+        write_changes(batch, f"{out}/pairs", batch_id, PAIR, ["count"])
         pairs = current(spark, f"{out}/pairs", PAIR, ["count"])
         model = B.fit_bias(pairs.drop("split"), damping)
         write_batch(model.rows(), f"{out}/model", batch_id)

@@ -5,10 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from conftest import SPLIT_SCHEMA, rows_of_spark
 from encore.operators import history as H
 from encore.operators.clean import clean_pairs
-from encore.plans import bias_job
+from encore.plans import bias_job, lists, tables
+from encore.sources import fs
+from encore.sources.tables import REC_LISTS, SchemaMismatch
+from encore.streaming import common
 from encore.streaming import evaluation as E
 from encore.streaming import interactions as I
 
@@ -73,3 +77,35 @@ def test_early_stop_stream_signals_once(spark, tmp_path):
     batch = H.early_stop(spark.read.parquet(path)).collect()
     assert [(r["stop_step"], r["kept_step"]) for r in batch] == [(4, 2)]
     assert spark.read.parquet(f"{out}/signals").count() == 1
+
+
+def test_bad_file_in_a_later_batch_is_refused(spark, tmp_path):
+    paths, out = {s: str(tmp_path / s) for s in ("train", "validation", "test")}, str(tmp_path / "out")
+    for path in paths.values():
+        write(spark, HELD, path)
+    I.ingest_splits(spark, paths, out)
+    spark.createDataFrame([("u1", 1)], "user_id string, count long").coalesce(1).write.mode("append").parquet(paths["test"])
+    with pytest.raises(SchemaMismatch):
+        I.ingest_splits(spark, paths, out)
+
+
+def test_merged_changelogs_equal_batch(spark, tmp_path, make_dir, monkeypatch):
+    monkeypatch.setattr(common, "MERGED_AFTER", 2)
+    held = [("u1", 2, "t3"), ("u2", 1, "t1"), ("u1", 1, "t5"), ("u2", 4, "t2"), ("u1", 2, "t3")]
+    listed = [("als", "test", u, k, f"t{k}", 1.0 / k) for u in ("u1", "u2") for k in range(1, 6)]
+    d = make_dir({
+        "cf_train": (TRAIN_1, SPLIT_SCHEMA), "cf_validation": (held[:2], SPLIT_SCHEMA), "cf_test": (held, SPLIT_SCHEMA),
+        "rec_lists": (listed, REC_LISTS)})
+    paths = {s: str(tmp_path / s) for s in ("validation", "test")}
+    lists_path, out = str(tmp_path / "lists"), str(tmp_path / "out")
+    for first, last in ((0, 3), (3, 5)):  # the second time round is a restart
+        for k in range(first, last):
+            write(spark, held[k : k + 1], paths["test"])
+            write(spark, held[k : k + 1] if k < 2 else [], paths["validation"])
+            spark.createDataFrame(listed[k::5], REC_LISTS).coalesce(1).write.mode("append").parquet(lists_path)
+        truth = I.stream_truth(spark, paths, out, max_files=1)
+        report = E.stream_ranking_metrics(spark, lists_path, lists.truth_pairs(spark, d), out, max_files=1)
+    for name in ("truth", "lists", "entries"):
+        assert len(fs.children(spark, f"{out}/{name}-merged")) >= 2
+    assert rows_of_spark(truth) == rows_of_spark(tables.truth_lists(spark, d).select(truth.columns))
+    assert rows_of_spark(report) == rows_of_spark(lists.ranking_metrics_report(spark, d).select(report.columns))
