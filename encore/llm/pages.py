@@ -3,7 +3,9 @@
 Each text of a page has a path of tags from the root.  Length and punctuation are
 summed by path, smoothed along the path towards the root, fused into one figure
 and cut at a share of the best.  The paths that pass have an innermost common
-element.  That is the article, and all its texts are kept, short ones too.
+element.  The article or main element around it is the article, and all its texts
+are kept, short ones too.  Where there is none, a headline or text that stands
+beside the common element belongs to the article as well, unless it is mostly links.
 Elements that never hold article text, such as menus and scripts, take no part.
 """
 
@@ -39,17 +41,19 @@ _MARKS = set(
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _STOPS = re.compile(r"[.,;:!?…。，、！？]")
+_SENTENCE = re.compile(r"""[.!?…]["'”’)]*(?:\s|$)|[。！？]""")
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 def _texts(page: str):
-    """Path, block number and source of every text outside furniture, in page order."""
-    stack: list[tuple[str, str, bool]] = []  # tag, tag with its marks, whether in furniture
+    """Path, numbers of the elements on it, block number and source of every text outside furniture, in page order."""
+    stack: list[tuple[str, str, bool, int]] = []  # tag, tag with its marks, whether in furniture, start in the page
     block = at = 0
     while at < len(page):
         tag = page.find("<", at)
         tag = len(page) if tag < 0 else tag
         if tag > at and not (stack and stack[-1][2]):
-            yield tuple(s[1] for s in stack), block, page[at:tag]
+            yield tuple(s[1] for s in stack), tuple(s[3] for s in stack), block, page[at:tag]
         if tag == len(page):
             return
         if page.startswith("<!--", tag):
@@ -65,13 +69,13 @@ def _texts(page: str):
                 return  # the page breaks off inside a tag
             else:
                 if not (stack and stack[-1][2]):
-                    yield tuple(s[1] for s in stack), block, "&lt;"
+                    yield tuple(s[1] for s in stack), tuple(s[3] for s in stack), block, "&lt;"
                 at = tag + 1
             continue
         at, name = m.end(), m[2].lower()
         block += name not in _INLINE
         if name == "br" and not (stack and stack[-1][2]):
-            yield tuple(s[1] for s in stack), block, " "
+            yield tuple(s[1] for s in stack), tuple(s[3] for s in stack), block, " "
         if m[1]:
             open_ = [s[0] for s in stack]
             if name in open_:
@@ -89,23 +93,52 @@ def _texts(page: str):
         marks = " ".join(sorted({w for v in _NAMED.findall(m[3]) for w in re.split("[^a-z0-9]+", "".join(v).lower()) if w}))
         outside = name in _FURNITURE or name == "header" and not any(s[0] in ("article", "main") for s in stack)
         outside = outside or name not in ("html", "body", "main", "article") and not _MARKS.isdisjoint(marks.split())
-        stack.append((name, f"{name} {marks}", outside or bool(stack) and stack[-1][2]))
+        stack.append((name, f"{name} {marks}", outside or bool(stack) and stack[-1][2], at))
         if name in _RAW:
             end = re.compile(f"</{re.escape(name)}", re.I).search(page, at)
             at = end.start() if end else len(page)
 
 
+def _beside(found, root: tuple[str, ...], within: int) -> set[int]:
+    """Places in ``found`` of the article's texts that stand outside ``root``, but in its first ``within`` elements.
+
+    They reach from the first heading or sentence to the last.  Elements that are
+    mostly links, copyright lines and other articles are left out.
+    """
+    groups: dict[tuple, list[int]] = defaultdict(list)
+    for k, (path, elements, block, text) in enumerate(found):
+        if text.strip() and path[:within] == root[:within]:
+            shared = next((d for d, (a, b) in enumerate(zip(path, root)) if a != b), min(len(path), len(root)))
+            beside = elements[: shared + 1] if len(path) > shared else (*elements, -block)
+            groups[() if shared == len(root) else beside].append(k)
+    reach, kept = groups.pop((), []), []
+    for group in groups.values():
+        size = linked = 0
+        said = other = False
+        for k in group:
+            path, _, _, text = found[k]
+            tags = {name.split()[0] for name in path}
+            size += len(text.strip())
+            linked += len(text.strip()) * ("a" in tags and "h1" not in tags)
+            said |= bool(tags & _HEADINGS or _SENTENCE.search(text))
+            other |= "©" in text or "article" in tags and root[-1].split()[0] == "article"
+        if 2 * linked <= size and not other:
+            kept += group
+            reach = reach + group if said else reach
+    return {k for k in kept if min(reach) <= k <= max(reach)}
+
+
 def main_text(page: str | None) -> str:
     """Article text of a page: one line for each block, white space joined; empty if there is none."""
-    found = [(path, block, entities.unescape(source)) for path, block, source in _texts(page or "")]
+    found = [(*place, entities.unescape(source)) for *place, source in _texts(page or "")]
     length: dict = defaultdict(float)
-    for path, _, text in found:
+    for path, _, _, text in found:
         size = len("".join(text.split()))
         # Each element on the way gets half of what the one inside it gets.
         for depth in range(len(path), max(len(path) - 4, -1), -1):
             length[path[:depth], "size"] += size / 2 ** (len(path) - depth)
             length[path[:depth], "stops"] += len(_STOPS.findall(text)) / 2 ** (len(path) - depth)
-    paths = {path for path, _, text in found if text.strip()}
+    paths = {path for path, _, _, text in found if text.strip()}
     if not paths:
         return ""
     figure = {p: length[p, "size"] * (1 + length[p, "stops"]) for p in paths}
@@ -114,11 +147,15 @@ def main_text(page: str | None) -> str:
     for p in best:
         while p[: len(root)] != root:
             root = root[:-1]
-    while root and root[-1].split()[0] in _INLINE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "blockquote", "pre", "td", "tr"}:
+    while root and root[-1].split()[0] in _INLINE | _HEADINGS | {"p", "li", "ul", "ol", "blockquote", "pre", "td", "tr"}:
         root = root[:-1]
+    tags = [name.split()[0] for name in root]
+    around = [tags.index(tag) + 1 for tag in ("article", "main") if tag in tags]
+    root = root[: around[0]] if around else root
+    beside = _beside(found, root, min(around, default=0)) if root else set()
     blocks: dict[int, list[str]] = defaultdict(list)
-    for path, block, text in found:
-        if path[: len(root)] == root:
+    for k, (path, _, block, text) in enumerate(found):
+        if path[: len(root)] == root or k in beside:
             blocks[block].append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)

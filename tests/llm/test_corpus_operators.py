@@ -184,6 +184,21 @@ def test_page_text():
     assert pages.main_text("<p>plain text, cut of<") == "plain text, cut of<"
 
 
+def test_page_text_keeps_headline_lead_and_short_sections():
+    body = "<div class=content><p>" + "The body goes on, and on. " * 9 + "</p></div>"
+    said = ("The body goes on, and on. " * 9).strip()
+    top = "<h1>Headline</h1><p class=by>By A. Writer</p><p class=lead>A short lead.</p>"
+    want = f"Headline\nBy A. Writer\nA short lead.\n{said}"
+    links = "<div class=top>Site name</div><div class=list><h3>Latest</h3><a href=1>One thing.</a> <a href=2>Another thing.</a></div>"
+    assert pages.main_text(f"<body>{links}<article>{top}{body}</article>{links}") == want
+    assert pages.main_text(f"<body>{links}<main>{top}<article>{body}</article><article class=next><p>Another story.</p></article></main>") == want
+    assert pages.main_text(f"<body>{links}<div>{top}{body}</div>{links}<p>© A. Writer.</p>") == want
+    sections = "".join(f"<section id=s{n}><h2>Part {n}</h2><p>{'Some words, as ever. ' * n}</p></section>" for n in (1, 30, 4))
+    for tag in ("article", "main", "div"):
+        found = pages.main_text(f"<body>{links}<{tag}>{sections}</{tag}>{links}").split("\n")
+        assert found == [x for n in (1, 30, 4) for x in (f"Part {n}", ("Some words, as ever. " * n).strip())]
+
+
 def test_preference_examples(spark):
     # The turns are made up for the test.
     start = [(0, "user", "hi"), (1, "assistant", "hello"), (2, "user", "more")]
