@@ -27,13 +27,13 @@ LEAST = 0.2
 
 # Elements whose source is not markup, and those that only hold page furniture.
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp", "template"}
-_FURNITURE = {"head", "nav", "footer", "aside", "form", "button", "select", "svg", "menu", "dialog", "figure"} | _RAW
+_FURNITURE = {"head", "nav", "footer", "aside", "form", "button", "select", "svg", "menu", "dialog"} | _RAW
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # A new element of the first kind ends an open one of the second.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _KEEPS_PARAGRAPH = _INLINE | _EMPTY - {"hr"} | _RAW
-# Words in class, id or role that mark furniture.
+# Words in class, id or role that mark furniture: surely if a name has no others, else if the element is mostly links.
 _MARKS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo related share sharing "
@@ -43,6 +43,7 @@ _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _STOPS = re.compile(r"[.,;:!?…。，、！？]")
 _SENTENCE = re.compile(r"""[.!?…]["'”’)]*(?:\s|$)|[。！？]""")
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_NEVER_MARKED = {"html", "body", "main", "article"} | _HEADINGS
 
 
 def _texts(page: str):
@@ -92,13 +93,32 @@ def _texts(page: str):
                 break
         marks = " ".join(sorted({w for v in _NAMED.findall(m[3]) for w in re.split("[^a-z0-9]+", "".join(v).lower()) if w}))
         outside = name in _FURNITURE or name == "header" and not any(s[0] in ("article", "main") for s in stack)
-        outside = outside or name not in ("html", "body", "main", "article") and not _MARKS.isdisjoint(marks.split())
+        outside = outside or name not in _NEVER_MARKED and any(
+            w and _MARKS.issuperset(w) for v in _NAMED.findall(m[3]) for n in "".join(v).lower().split()
+            for w in [[x for x in re.split("[^a-z0-9]+", n) if x]])
         stack.append((name, f"{name} {marks}", outside or bool(stack) and stack[-1][2], at))
         if name in _RAW:
             end = re.compile(f"</{re.escape(name)}", re.I).search(page, at)
             at = end.start() if end else len(page)
 
 
+def _without_links(found: list) -> list:
+    """``found`` without the elements that have a furniture word in a name and are mostly links."""
+    # That a link is one says nothing about it, so it needs a marked element around it.
+    marked = {name: name.split()[0] not in _NEVER_MARKED | {"a"} and not _MARKS.isdisjoint(name.split()[1:])
+              for name in {name for path, *_ in found for name in path}}
+    if not any(marked.values()):
+        return found
+    size: dict[int, int] = defaultdict(int)
+    for path, elements, _, text in found:
+        n = len(text.strip())
+        n = -n if any(name.startswith("a ") for name in path) else n
+        for name, element in zip(path, elements):
+            if marked[name]:
+                size[element] += n
+    return [x for x in found if not any(size.get(element, 0) < 0 for element in x[1])]
+
+
 def _beside(found, root: tuple[str, ...], within: int) -> set[int]:
     """Places in ``found`` of the article's texts that stand outside ``root``, but in its first ``within`` elements.
 
@@ -131,6 +151,7 @@ def _beside(found, root: tuple[str, ...], within: int) -> set[int]:
 def main_text(page: str | None) -> str:
     """Article text of a page: one line for each block, white space joined; empty if there is none."""
     found = [(*place, entities.unescape(source)) for *place, source in _texts(page or "")]
+    found = _without_links(found)
     length: dict = defaultdict(float)
     for path, _, _, text in found:
         size = len("".join(text.split()))

@@ -199,6 +199,19 @@ def test_page_text_keeps_headline_lead_and_short_sections():
         assert found == [x for n in (1, 30, 4) for x in (f"Part {n}", ("Some words, as ever. " * n).strip())]
 
 
+def test_page_text_keeps_what_only_sounds_like_furniture():
+    parts = [
+        "<section id=related-work><p>Others did <a class=related-link href=3>this</a> before.</p></section>", "<h2 id=social-history>Social history</h2>",
+        "<div class=share-price>Up 3 %, to 120.</div>", "<div class='elementor-widget-container'><p>Most of it, by far, is here.</p></div>",
+        "<figure><img src=x><figcaption>A caption.</figcaption></figure>", "<h2 id=comments>Comments</h2>"]
+    furniture = ("<div class=share-buttons>Share: <a href=1>by mail</a> <a href=2>by post</a></div>"
+                 "<div class='box cookie-notice'>We use cookies, many.</div><ul class=related><li>More, and more.</ul>")
+    want = [re.sub("<[^>]*>", "", part) for part in parts]
+    for tag in ("article", "div"):
+        assert pages.main_text(f"<body><{tag}>{furniture.join(parts)}</{tag}>").split("\n") == want
+    assert pages.main_text(f"<body>{parts[3]}") == want[3]
+
+
 def test_preference_examples(spark):
     # The turns are made up for the test.
     start = [(0, "user", "hi"), (1, "assistant", "hello"), (2, "user", "more")]
