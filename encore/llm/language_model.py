@@ -323,10 +323,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def document_scores(spark, data_dir: str) -> DataFrame:
-    """Score every document with a model of those outside one held-out fifth."""
+    """Score every document with a model of all n-grams of those outside one held-out fifth."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     held_out = fold("doc_id", 5) == 1
-    model = fit_language_model(docs.where(~held_out))
+    model = fit_language_model(docs.where(~held_out), least=1)
     return score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")

@@ -267,3 +267,12 @@ def test_language_model_prefers_what_it_saw(spark, none):
     assert levels[2].score > levels[3].score > levels[4].score
     assert language_model.fit_language_model(none).tokens == 0
     assert language_model.score_texts(docs, language_model.fit_language_model(none)).where(F.col("score") == 0).count() == 5
+
+
+def test_document_scores_use_phrases_that_occur_once(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    texts = [" ".join(rng.permutation([f"w{k}" for k in range(300)])[:8]) for _ in range(40)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = language_model.document_scores(spark, str(tmp_path)).where("not held_out").collect()
+    # Most pairs of words come once, and the model still knows much more from them than from the words alone.
+    assert found and all(r.score > r.base_score + 5 for r in found)
