@@ -39,8 +39,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of all documents with their places in sequences of 1024 tokens."""
-    return pack_documents(docs)
+    """Token ids of all documents, in pieces with their places in sequences of 1024 tokens."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [

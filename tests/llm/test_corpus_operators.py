@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from encore.llm import (
     decontamination,
     fingerprints,
@@ -106,6 +107,16 @@ def test_benchmark_passages(spark, none, monkeypatch, block):
     assert decontamination.find_passages(docs, items.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_pipeline_packs_token_ids(spark):
+    from tokenizers import Tokenizer
+    import os
+
+    decode = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).decode
+    docs = spark.createDataFrame([(1, BASE), (2, "few words")], "doc_id long, text string")
+    found = {r.doc_id: r.ids for r in corpus_pipeline.pack(spark, docs, "").collect()}
+    assert {k: decode(ids[:-1]) for k, ids in found.items()} == {1: BASE, 2: "few words"}
+
+
 def test_packing_round_trip(docs, none):
     from tokenizers import Tokenizer
     import os
