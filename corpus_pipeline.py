@@ -24,8 +24,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return without_near_duplicates(docs)
+    """One document of each group of near copies, which share at least four fifths of their runs of five words."""
+    return without_near_duplicates(docs, percent=80)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

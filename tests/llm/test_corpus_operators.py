@@ -117,6 +117,14 @@ def test_pipeline_packs_token_ids(spark):
     assert {k: decode(ids[:-1]) for k, ids in found.items()} == {1: BASE, 2: "few words"}
 
 
+def test_pipeline_links_from_four_fifths(spark):
+    # Two changed words leave 106 of 126 runs of five words shared.
+    near = BASE.replace("word40 ", "other ").replace("word80 ", "others ")
+    docs = spark.createDataFrame([(1, BASE), (2, near)], "doc_id long, text string")
+    assert near_duplicates.without_near_duplicates(docs).count() == 2
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [1]
+
+
 def test_packing_round_trip(docs, none):
     from tokenizers import Tokenizer
     import os
