@@ -113,10 +113,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     item has too; ``longest_match`` in words; ``items``, the sorted ids of the
     items with such runs.  An item of fewer words counts as one run.  Case of A-Z,
     punctuation and white space don't matter.  Null or wordless texts and items
-    match nothing; an item without an id is left out; repeated items count once.
+    match nothing; an item without an id only lacks in ``items``; repeated items count once.
     """
     spark = docs.sparkSession
-    items = (benchmark.where("item_id is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
+    items = (benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
              .withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")))
     total = items.agg(F.sum("size")).first()[0] or 0
     blocks = -(-total // BLOCK_BYTES) or 1
@@ -147,7 +147,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
                 covered, hits = [set() for _ in range(len(texts))], [set() for _ in range(len(texts))]
                 for d, i, s, n in zip(doc.tolist(), item.tolist(), (where - doc_at[doc]).tolist(), length.tolist()):
                     covered[d].update(range(s, s + n))
-                    hits[d].add(names[i])
+                    if names[i] is not None:
+                        hits[d].add(names[i])
                 return [words.counts, pa.array(map(sorted, covered), pa.list_(pa.int64())), longest,
                         pa.array([sorted(x) for x in hits], pa.list_(pa.string()))]
             return compute

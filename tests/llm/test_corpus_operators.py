@@ -107,6 +107,15 @@ def test_benchmark_passages(spark, none, monkeypatch, block):
     assert decontamination.find_passages(docs, items.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_benchmark_items_without_an_id_are_searched(spark):
+    run = " ".join(f"w{k}" for k in range(12))
+    docs = spark.createDataFrame([(1, f"so {run}"), (2, "w0 w1")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, run), ("a", "other words")], "item_id string, text string")
+    found = {r.doc_id: (r.n_hit, r.longest_match, r["items"]) for r in decontamination.find_passages(docs, items).collect()}
+    assert found == {1: (12, 12, []), 2: (0, 0, [])}
+    assert [r.doc_id for r in decontamination.without_benchmark(docs, items).collect()] == [2]
+
+
 def test_pipeline_packs_token_ids(spark):
     from tokenizers import Tokenizer
     import os
