@@ -4,8 +4,8 @@ Patterns find e-mail addresses, IP addresses, card and phone numbers.  Looser
 patterns find other mentions that look alike, such as a number without its
 prefix.  All mentions of a document are the nodes of a conditional random field:
 neighbours are linked, and so is each mention to the last one with the same
-address or final digits, however far back.  Labels from the exact patterns are
-fixed, and loopy message passing spreads them to the mentions they agree with.
+address or final digits, however far back, and to one that an exact pattern found.
+Labels from the exact patterns are fixed, and loopy message passing spreads them to the mentions they agree with.
 """
 
 from __future__ import annotations
@@ -90,14 +90,23 @@ def mentions(text: str) -> list[tuple[int, int, int, str, str]]:
 
 
 def _links(found) -> list[tuple[int, int]]:
-    """Each mention with the last earlier one that has its key."""
+    """Each mention with the last earlier one that has its key, and inexact ones with an exact one too.
+
+    So a label reaches all repeats at once, however many there are.
+    """
     seen: dict[str, int] = {}
+    exact: dict[str, int] = {}
+    for k, m in enumerate(found):
+        if m[2] < OTHER:
+            exact.setdefault(m[4], k)
     links = []
     for k, m in enumerate(found):
         if m[4] in seen:
             links.append((seen[m[4]], k))
         seen[m[4]] = k
-    return links
+    known = set(links)
+    return links + [(exact[m[4]], k) for k, m in enumerate(found) if m[2] == OTHER and m[4] in exact
+                    and not {(exact[m[4]], k), (k, exact[m[4]])} & known]
 
 
 @dataclass
@@ -134,6 +143,7 @@ class SkipChain:
         for _ in range(ROUNDS):
             heard = np.log(own + 1e-30)
             np.add.at(heard, target, np.log(sent))
+            heard[fixed < OTHER] = np.log(own[fixed < OTHER] + 1e-30)  # however many say otherwise
             belief = heard
             out = heard[source] - np.log(sent[back])
             out = np.exp(out - out.max(1, keepdims=True))

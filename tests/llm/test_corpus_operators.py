@@ -203,6 +203,14 @@ def test_repeated_numbers_share_a_label():
     assert odds[1, 3] > 0.9 > odds[2, 3]
 
 
+def test_label_reaches_every_repeat():
+    # The numbers are made up for the test.
+    shapes = {"0.11": np.array([0, 0, 0, 5.0, 5.0])}
+    model = personal_data.SkipChain(shapes, linked=np.diag([5000.0] * 5))
+    for text in ("+1 (017) 555-7713" + ", or 1 (017) 555-7713" * 3000, "1 (017) 555-7713, or " * 3000 + "+1 (017) 555-7713"):
+        assert model.label(personal_data.mentions(text))[:, 3].min() > 0.9
+
+
 def test_page_text():
     page = ("<html><head><title>t</title></head><body><nav><a>Menu</a></nav><div class='cookie notice'>We use cookies, many.</div>"
             "<article><h1>Head &amp; line</h1><p>First  part,\n with <b>bold</b> words.<p>A<br>b &lt; c</article>"
