@@ -4,7 +4,8 @@ Lengths are at most the capacity, so a histogram of them is small however many
 documents there are.  The packing is planned on that histogram: lengths above a
 third of the capacity are matched greedily, at most two to a sequence, and
 shorter ones go best-fit into the gaps.  The plan says which ranks of each length
-go where, and each piece looks its place up.  Texts and ids are never shuffled.
+go where, and each piece looks its place up.  Texts are never
+shuffled, and ids only if they are asked for.
 """
 
 from __future__ import annotations
