@@ -6,7 +6,8 @@ sequence, coded with Elias-Fano: low bits as they are, high bits in unary.  A
 context's successors are one interval of it, and a successor is searched there.
 Probabilities are interpolated with absolute discounts and held in 8 bits.
 
-Levels are cut into ranges of contexts that separate tasks build.  The ranges are
+Levels are cut into ranges of names that separate tasks build, and a common context
+may go on over many of them.  The ranges are
 files on the shared storage, which tasks map into memory, so neither the driver nor
 a task ever holds the model.  Where the storage is no mounted file system, Spark
 first copies the files to each executor's disk.
@@ -17,7 +18,7 @@ from __future__ import annotations
 import json
 import mmap
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -35,8 +36,8 @@ ORDER = 3
 # N-grams of two words and more that occur less often are left out.
 LEAST = 2
 DISCOUNT = 0.75
-RANGE_ROWS = 4_000_000
-COUNTED_AT_ONCE = 4_000_000
+RANGE_ROWS = 1_000_000
+COUNTED_AT_ONCE = 2_000_000
 _END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -65,9 +66,9 @@ class EliasFano:
         return {"about": np.array([least, low, high[-1], len(rest)]), "unary": unary, "zeros": zeros,
                 "low": (rest & np.uint64((1 << low) - 1)).astype(kind)}
 
-    def __init__(self, parts: dict[str, np.ndarray]):
-        self.least, self.bits, self.highest, self.size = map(int, parts["about"])
-        self.unary, self.zeros, self.low = parts["unary"], parts["zeros"], parts["low"]
+    def __init__(self, parts: dict[str, np.ndarray], of: str = ""):
+        self.least, self.bits, self.highest, self.size = map(int, parts[of + "about"])
+        self.unary, self.zeros, self.low = (parts[of + k] for k in ("unary", "zeros", "low"))
 
     def _upto(self, high: np.ndarray) -> np.ndarray:
         """How many values have high bits of at most ``high``."""
@@ -104,12 +105,28 @@ class EliasFano:
 
 @dataclass
 class Level:
-    """The files of one level: name, first context and first place of each."""
+    """The files of one level: name, first n-gram and first place of each.
+
+    ``split`` has the contexts whose n-grams go on over several files, in rising
+    order, and what each leaves to shorter ones.
+    """
 
     names: list[str]
-    contexts: np.ndarray
+    keys: np.ndarray
     places: np.ndarray
     size: int
+    split: tuple[np.ndarray, np.ndarray]
+    # Files that this task has mapped.  They go with the task's copy of the level.
+    mapped: dict[int, dict] = field(default_factory=dict)
+
+    def file(self, k: int) -> dict:
+        """Arrays of a range, with its coded ``names`` and ``contexts``."""
+        if k not in self.mapped:
+            parts = _mapped(self.names[k])
+            self.mapped[k] = parts | {"names": EliasFano(parts)}
+            if "context_low" in parts:
+                self.mapped[k]["contexts"] = EliasFano(parts, "context_")
+        return self.mapped[k]
 
 
 # Stands before the arrays in a range's file, which holds them uncompressed.
@@ -131,15 +148,12 @@ def _mapped(name: str) -> dict[str, np.ndarray]:
     out, place = {}, at + size
     for k, kind, n in json.loads(data[at : at + size]):
         x = np.frombuffer(data, kind, n, place)
-        out[k] = x.copy() if k in ("about", "zeros", "context") else x
+        out[k] = x.copy() if k.endswith("zeros") else x
         place += x.nbytes
     return out
 
 
-_open: dict[str, tuple[EliasFano, dict]] = {}
-
-
-def _look_up(level: Level, contexts: np.ndarray, values: np.ndarray):
+def _look_up(level: Level, words: int, contexts: np.ndarray, values: np.ndarray):
     """Place, count, share of the context, and what the context leaves to shorter ones.
 
     Equal values have equal contexts.  Each is looked up once, in rising order.
@@ -148,23 +162,27 @@ def _look_up(level: Level, contexts: np.ndarray, values: np.ndarray):
     contexts = contexts[first]
     place, count = np.full(len(values), -1), np.zeros(len(values), np.int64)
     share, rest = np.zeros(len(values)), np.ones(len(values))
-    which = np.searchsorted(level.contexts, contexts, side="right") - 1
+    which = np.searchsorted(level.keys, values, side="right") - 1
     for k in np.unique(which[which >= 0]):
-        name = level.names[k]
-        if name not in _open:
-            parts = _mapped(name)
-            _open[name] = EliasFano(parts), parts
-        coded, parts = _open[name]
+        parts = level.file(k)
         here = np.flatnonzero(which == k)
-        found = coded.find(values[here])
-        hit = found >= 0
-        place[here[hit]] = found[hit] + level.places[k]
-        count[here[hit]] = parts["count"][found[hit]]
-        if "context" in parts:
-            share[here[hit]] = _SHARES[parts["share"][found[hit]]]
-            at = np.minimum(np.searchsorted(parts["context"], contexts[here]), len(parts["context"]) - 1)
-            known = parts["context"][at] == contexts[here]
-            rest[here[known]] = _SHARES[parts["rest"][at[known]]]
+        found = parts["names"].find(values[here])
+        here, found = here[found >= 0], found[found >= 0]
+        place[here] = found + level.places[k]
+        count[here] = parts["count"][found]
+        if "share" in parts:
+            share[here] = _SHARES[parts["share"][found]]
+    if "share" in level.file(0):
+        # The last file that may have n-grams of a context knows what it leaves, unless it is split.
+        which = np.searchsorted(level.keys, contexts * words + words - 1, side="right") - 1
+        for k in np.unique(which[which >= 0]):
+            parts = level.file(k)
+            here = np.flatnonzero(which == k)
+            found = parts["contexts"].find(contexts[here])
+            rest[here[found >= 0]] = _SHARES[parts["rest"][found[found >= 0]]]
+        if len(level.split[0]):
+            at = np.minimum(np.searchsorted(level.split[0], contexts), len(level.split[0]) - 1)
+            rest = np.where(level.split[0][at] == contexts, level.split[1][at], rest)
     return place[back], count[back], share[back], rest[back]
 
 
@@ -178,7 +196,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _walk(levels: list[Level], codes: np.ndarray, counts: np.ndarray):
     """For each level, what ``_look_up`` gives for the n-gram that ends at each token, and its key."""
     start = np.repeat(np.cumsum(counts) - counts, counts)
-    place, n, _, _ = _look_up(levels[0], codes, codes)
+    place, n, _, _ = _look_up(levels[0], 1, codes, codes)
     word = place
     yield word, n, None, None
     for order, level in enumerate(levels[1:], 2):
@@ -189,7 +207,7 @@ def _walk(levels: list[Level], codes: np.ndarray, counts: np.ndarray):
         known = np.flatnonzero(context >= 0)
         # An unknown word still needs what its context leaves, under a key that no n-gram has.
         keys = np.where(word[known] >= 0, context[known] * levels[0].size + word[known], -1 - context[known])
-        found = _look_up(level, context[known], keys)
+        found = _look_up(level, levels[0].size, context[known], keys)
         place[known], _, share[known], rest[known] = found
         yield place, None, share, rest
 
@@ -227,8 +245,14 @@ def _counts(docs: DataFrame, levels: list[Level], least: int) -> DataFrame:
 
 
 def _level(counts: DataFrame, levels: list[Level]) -> Level:
-    """Code counted n-grams as files, each with a range of contexts."""
+    """Code counted n-grams as files, each with a range of them in rising order.
+
+    Only a few numbers of each file reach the driver.  Among them is what the first and
+    last context of the range keep there, to be added up where a context goes on.
+    """
     words = levels[0].size if levels else 1
+    if levels and levels[-1].size * words >= 2**63:
+        raise OverflowError("too many contexts and words to name their pairs in 64 bits: leave out rare n-grams")
     counts = stored(counts, "ngrams")
     parts = max(1, counts.count() // RANGE_ROWS)
 
@@ -237,26 +261,40 @@ def _level(counts: DataFrame, levels: list[Level]) -> Level:
         if not found:
             return
         keys, n = (np.concatenate(x) for x in zip(*found))
+        del found
         arrays = EliasFano.build(keys) | {"count": n.astype(np.uint32 if n.max() < 2**32 else np.uint64)}
-        context = keys // words
+        ends = [(0, 0.0), (0, 0.0)]
         if levels:
-            own, first, which = np.unique(context, return_index=True, return_inverse=True)
+            own, first, which = np.unique(keys // words, return_index=True, return_inverse=True)
             share = _code((n - DISCOUNT) / _context_counts(levels[-1], own)[which])
             kept = np.add.reduceat(_SHARES[share], first)
-            arrays |= {"share": share, "context": own, "rest": _code(np.maximum(1 - kept, 1e-9))}
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([context[0]]), pa.array([len(keys)]), pa.array([_packed(arrays)])], ["context", "size", "data"])
-
-    ranges = counts.withColumn("context", F.expr(f"key div {words}")).repartitionByRange(parts, "context")
-    coded = stored(ranges.sortWithinPartitions("key").select("key", "n").mapInArrow(
-        code, "context long, size long, data binary"), "level", compression="uncompressed")
-    about = coded.select("context", "size", F.input_file_name().alias("file")).orderBy("context").collect()
+            arrays |= {"share": share, "rest": _left(kept)} | {f"context_{k}": x for k, x in EliasFano.build(own).items()}
+            ends = [(int(own[k]), float(kept[k])) for k in (0, -1)]
+        row = [keys[0], len(keys), *ends[0], *ends[1], _packed(arrays)]
+        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["key", "size", "first", "first_kept", "last", "last_kept", "data"])
+
+    coded = stored(counts.repartitionByRange(parts, "key").sortWithinPartitions("key").select("key", "n").mapInArrow(
+        code, "key long, size long, first long, first_kept double, last long, last_kept double, data binary"),
+        "level", compression="uncompressed")
+    about = coded.drop("data").withColumn("file", F.input_file_name()).orderBy("key").collect()
     for row in about:
         if not row.file.startswith("file:"):
             coded.sparkSession.sparkContext.addFile(row.file)
+    kept: dict[int, list[float]] = {}
+    for row in about if levels else ():
+        kept.setdefault(row.first, []).append(row.first_kept)
+        if row.last != row.first:
+            kept.setdefault(row.last, []).append(row.last_kept)
+    split = sorted(k for k, x in kept.items() if len(x) > 1)
+    left = _SHARES[_left(np.array([sum(kept[k]) for k in split]))]
     sizes = [r["size"] for r in about]
-    return Level([r.file for r in about], np.array([r.context for r in about], np.int64),
-                 np.cumsum([0, *sizes])[:-1], sum(sizes))
+    return Level([r.file for r in about], np.array([r.key for r in about], np.int64), np.cumsum([0, *sizes])[:-1], sum(sizes),
+                 (np.array(split, np.int64), left))
+
+
+def _left(kept: np.ndarray) -> np.ndarray:
+    """Code what contexts leave to shorter ones, from the sum of their shares."""
+    return _code(np.maximum(1 - kept, 1e-9))
 
 
 def _context_counts(level: Level, places: np.ndarray) -> np.ndarray:
@@ -265,7 +303,7 @@ def _context_counts(level: Level, places: np.ndarray) -> np.ndarray:
     which = np.searchsorted(level.places, places, side="right") - 1
     for k in np.unique(which):
         here = which == k
-        out[here] = _mapped(level.names[k])["count"][places[here] - level.places[k]]
+        out[here] = level.file(k)["count"][places[here] - level.places[k]]
     return out
 
 

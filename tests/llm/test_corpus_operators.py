@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -312,3 +313,50 @@ def test_document_scores_use_phrases_that_occur_once(spark, tmp_path):
     found = language_model.document_scores(spark, str(tmp_path)).where("not held_out").collect()
     # Most pairs of words come once, and the model still knows much more from them than from the words alone.
     assert found and all(r.score > r.base_score + 5 for r in found)
+
+
+def plain_scores(training, asked, order=3, discount=0.75):
+    """Interpolated absolute discounts with dictionaries; shares are rounded as the model keeps them."""
+    def coded(share):
+        return float(language_model._SHARES[language_model._code(np.array(share))])
+
+    grams = Counter()
+    for text in training:
+        tokens = [*words(text), None]
+        grams.update(tuple(tokens[k : k + n]) for n in range(1, order + 1) for k in range(len(tokens) - n + 1))
+    total = sum(n for g, n in grams.items() if len(g) == 1)
+    distinct = sum(len(g) == 1 for g in grams)
+    kept = Counter()
+    for gram, n in grams.items():
+        if len(gram) > 1:
+            kept[gram[:-1]] += coded((n - discount) / grams[gram[:-1]])
+    out = []
+    for text in asked:
+        tokens, score = [*words(text), None], 0.0
+        for k in range(len(tokens)):
+            chance = (grams[tokens[k],] + 0.5) / (total + 0.5 * (distinct + 1))
+            for n in range(2, min(order, k + 1) + 1):
+                gram = tuple(tokens[k - n + 1 : k + 1])
+                if grams[gram[:-1]]:
+                    share = coded((grams[gram] - discount) / grams[gram[:-1]]) if grams[gram] else 0
+                    chance = share + coded(1 - kept[gram[:-1]]) * chance
+            score += np.log10(chance)
+        out.append(score)
+    return out
+
+
+def test_language_model_equals_plain_counts_also_where_contexts_are_split(spark, monkeypatch):
+    """"the" has more successors than a file has n-grams, so its names go on over several files."""
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"the w{k}" if k % 3 else f"v{k} the" for k in rng.integers(0, 80, 20)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = [*texts[:10], "the w1 the never the v3", "never seen", "the", ""]
+    rows = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    scores = []
+    for rows_in_a_file in (1_000_000, 25):
+        monkeypatch.setattr(language_model, "RANGE_ROWS", rows_in_a_file)
+        model = language_model.fit_language_model(docs, least=1)
+        scores.append([r.score for r in language_model.score_texts(rows, model).orderBy("doc_id").collect()])
+    assert len(model.levels[1].names) > 5 and len(model.levels[1].split[0])
+    assert np.allclose(*scores, atol=1e-9)
+    assert np.allclose(scores[0], plain_scores(texts, asked), atol=1e-9)
