@@ -28,9 +28,9 @@ from encore.llm.texts import hashes, text_bytes, with_columns
 
 CAPACITY = 1024
 END = 2
-# Encoded stretches of text that a worker process remembers from task to task; it
-# starts anew beyond that.
-REMEMBERED = 1_000_000
+# Bytes of encoded stretches, and of what holds them, that a task remembers; it starts anew beyond that.
+REMEMBERED = 100 << 20
+_HELD = 160
 
 # Bytes that may begin white space: ASCII, and the first bytes of U+0085, U+00A0 and U+1680 to U+3000.
 _MAYBE_SPACE = np.zeros(256, bool)
@@ -46,13 +46,11 @@ class Encoder:
     """
 
     def __init__(self, tokenizer_json: str, end: int = END):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer = _tokenizer(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.end = np.uint32(end).tobytes()
         self.known: dict[int, bytes] = {}
+        self.size = 0
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
@@ -70,11 +68,13 @@ class Encoder:
         names, first, which = np.unique(hashes(data, start, end), return_index=True, return_inverse=True)
         names = names.tolist()
         new = [k for k, h in enumerate(names) if h not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list(range(len(names)))
+        if self.size > REMEMBERED:
+            self.known, self.size, new = {}, 0, list(range(len(names)))
         raw = data.tobytes()
         spelt = [raw[a:b].decode() for a, b in zip(start[first[new]].tolist(), end[first[new]].tolist())]
-        self.known.update(zip([names[k] for k in new], self._ids(spelt)))
+        made = self._ids(spelt)
+        self.known.update(zip([names[k] for k in new], made))
+        self.size += sum(map(len, made)) + _HELD * len(made)
         parts = [self.known[h] for h in names]
         stretches = list(map(parts.__getitem__, which.tolist()))
         ends = np.searchsorted(start, at).tolist()
@@ -86,8 +86,12 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str, end: int) -> Encoder:
-    return Encoder(tokenizer_json, end)
+def _tokenizer(tokenizer_json: str):
+    """Worker processes keep the vocabulary from task to task, and nothing else."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(tokenizer_json)
 
 
 def plan(lengths: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, list[tuple[int, int]]]]:
@@ -159,7 +163,7 @@ def pack_documents(
         fields.append(StructField("ids", ArrayType(IntegerType())))
 
     def prepare():
-        encode, seen = _encoder(vocabulary.value, end), np.zeros(capacity + 1, np.int64)
+        encode, seen = Encoder(vocabulary.value, end), np.zeros(capacity + 1, np.int64)
 
         def compute(texts):
             rows, ends = [], [0]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 # Bytes of text that are turned into arrays at once.  Longer texts go whole.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 19
 
 _rng = np.random.default_rng(20240611)
 BYTE_CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64)
