@@ -1,10 +1,10 @@
 """Id dictionaries: map string ids to dense integers 0..n-1.
 
 A global ``row_number()`` without a partition key runs in one task.  Instead
-``dense_index`` range-partitions by the sort key, numbers rows inside each
-partition with ``monotonically_increasing_id`` (which encodes the partition
-and the position in it) and adds per-partition offsets.  Only one row per
-partition reaches the offset step, so the dictionary scales with the ids.
+``dense_index`` writes the rows in ranges of the sort key, numbers them inside
+each range with ``monotonically_increasing_id`` (which encodes the partition
+and the position in it) and adds per-range offsets.  Only one row per range
+reaches the offset step, so the dictionary scales with the ids.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import written
 from .clean import clean_pairs
 
 ID_COLUMNS = ("user_id", "track_id")
@@ -24,16 +25,19 @@ def dense_index(
 
     Range partitioning puts each partition's keys after the previous
     partition's, and ``sortWithinPartitions`` orders each one; the offset of a
-    partition is the number of rows in the partitions before it.
+    partition is the number of rows in the partitions before it.  Spark samples
+    the range boundaries anew whenever it computes the partitions again, so the
+    numbered rows are written once and both the offsets and the result read them.
+    Rows keep all their columns.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = (
+    ranged = written(
         df.repartitionByRange(max(int(n), 1), *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), 33))
-        .withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part"), 33))
-    )
+        .withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part"), 33)),
+        "index")
     offsets = (
         ranged.groupBy("_part")
         .agg(F.count(F.lit(1)).alias("_n"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import scoring as S
 from ..operators.clean import clean_pairs, pair_set, valid_rows
 from ..operators.metrics import per_list_metrics
+from ..session import written
 from ..sources.tables import read_factors, read_split
 from .sql import VALID, clean
 
@@ -114,18 +115,14 @@ def held_out_ranks(users: DataFrame, tracks: DataFrame, held: DataFrame,
     seen = train_pairs.select("user_id", "track_id")
     t = tracks.select("track_id", F.col("features").alias("_t"), F.col("bias").alias("_bt"))
     u = users.select("user_id", F.col("features").alias("_u"), F.col("bias").alias("_bu"))
-    scored = (
+    scored = written(
         held.join(u, "user_id").join(t, "track_id", "left")
         .join(seen.withColumn("_seen", F.lit(True)), ["user_id", "track_id"], "left")
-        .withColumn("score", F.when(F.col("_t").isNotNull(),
-                                    S.pair_score(F.col("_u"), F.col("_t"), F.col("_bu"), F.col("_bt"))))
-    )
-    targets = scored.where(F.col("_t").isNotNull() & F.col("_seen").isNull()).select(
-        "user_id", "track_id")
-    # Listeners with a held-out pair (a superset of those with targets; the
-    # kernel step keeps only listeners that have targets).
-    listeners = users.join(held.select("user_id").distinct(), "user_id", "left_semi")
-    counts = S.count_at_least(listeners, targets, tracks, seen=seen, with_bias=True)
+        .select("user_id", "track_id", "_seen", F.when(
+            F.col("_t").isNotNull(), S.pair_score(F.col("_u"), F.col("_t"), F.col("_bu"), F.col("_bt"))).alias("score")),
+        "held-out")
+    targets = scored.where(F.col("score").isNotNull() & F.col("_seen").isNull())
+    counts = S.count_at_least(users, targets, tracks, seen=seen, with_bias=True)
     return scored.join(counts, ["user_id", "track_id"], "left").select(
         "user_id", "track_id", "score", F.col("n_at_least").alias("rank"))
 

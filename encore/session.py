@@ -7,7 +7,7 @@ import hashlib
 import uuid
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a cluster session should carry for these jobs.  AQE re-plans joins
 # at runtime (a dimension that turns out small is broadcast, a hot key is split
@@ -92,3 +92,14 @@ def run_key(spark: SparkSession, data_dir: str, *params: object) -> str:
 def fresh_key() -> str:
     """A unique folder name for outputs that must not be shared between runs."""
     return uuid.uuid4().hex[:16]
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared work folder and read back.
+
+    Every later use then sees the same rows, also after executors are lost, and
+    nothing stays in their memory.
+    """
+    path = work_path(df.sparkSession, "tables", f"{name}-{fresh_key()}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

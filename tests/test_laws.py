@@ -33,6 +33,20 @@ def test_sample_users_fails_when_empty(spark, sf0001):
     assert fewer < more
 
 
+def test_dense_index_is_complete_without_shared_exchanges(spark):
+    """Range boundaries are sampled; extra columns and no reuse make Spark sample them again."""
+    rows = spark.range(60_000).select(F.sha1(F.col("id").cast("string")).alias("id"), F.col("id").alias("extra"))
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        found = dense_index(rows, [F.asc("id")], partitions=7)
+        assert found.columns == ["id", "extra", "idx"]
+        got = found.agg(F.count("*"), F.countDistinct("idx"), F.min("idx"), F.max("idx")).first()
+        assert tuple(got) == (60_000, 60_000, 0, 59_999)
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+
+
 def test_dense_index_ignores_partitioning(spark, sf0001):
     ids = tables.cleaned(spark, sf0001).select(F.col("user_id").alias("id")).distinct()
     a = {tuple(r) for r in dense_index(ids, [F.asc("id")], partitions=1).collect()}
