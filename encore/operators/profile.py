@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import written
 from .clean import is_valid
 
 LG_K = 14
@@ -26,12 +27,12 @@ def approx_shape(raw: DataFrame, lg_k: int = LG_K) -> DataFrame:
     """
     valid = is_valid()
     pair_key = F.when(valid, F.concat_ws("\u0001", "user_id", "track_id"))
-    per_split = raw.groupBy("split").agg(
+    per_split = written(raw.groupBy("split").agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.hll_sketch_agg(pair_key, lg_k).alias("_p"),
         F.hll_sketch_agg(F.when(valid, F.col("user_id")), lg_k).alias("_u"),
         F.hll_sketch_agg(F.when(valid, F.col("track_id")), lg_k).alias("_t"),
-    ).persist()
+    ), "sketches")
     splits = per_split.select(
         "split", F.col("raw_rows").cast("long"),
         F.hll_sketch_estimate("_p").cast("double").alias("pairs_approx"),

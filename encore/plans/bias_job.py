@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from ..operators import bias as B
 from ..operators.clean import clean_pairs, valid_rows
 from ..operators.metrics import per_list_metrics
 from ..operators.prepare import sample_fraction
-from ..session import fresh_key, work_path
+from ..session import fresh_key, work_path, written
 from ..sources.tables import HELD_OUT, read_split, read_splits
 from .sql import clean
 
@@ -65,8 +66,8 @@ FROM h LEFT JOIN bi USING (track_id) LEFT JOIN bu USING (user_id)
 
 
 def _recommend(spark, data_dir, damping, n):
-    # Train pairs feed the fit, the seen counts and the anti-join: keep them.
-    train = clean_pairs(read_split(spark, data_dir, "train")).persist()
+    # Train pairs feed the fit, the seen counts and the anti-join: clean them once.
+    train = written(clean_pairs(read_split(spark, data_dir, "train")), "train")
     model = B.fit_bias(train, damping)
     test = clean_pairs(read_split(spark, data_dir, "test"))
     seen = train.select("user_id", "track_id")
@@ -105,7 +106,7 @@ def recommend_bias_for_split(spark: SparkSession, data_dir: str, n: int = 500,
 
     A listener of both splits is listed once and gets the same list in both.
     """
-    train = clean_pairs(read_split(spark, data_dir, "train")).persist()
+    train = written(clean_pairs(read_split(spark, data_dir, "train")), "train")
     held = valid_rows(read_splits(spark, data_dir, HELD_OUT)).select("split", "user_id").distinct()
     recs = B.recommend_bias(B.fit_bias(train, damping), held.select("user_id"),
                             train.select("user_id", "track_id"), n)
@@ -120,57 +121,55 @@ FROM ({RECOMMEND_BIAS_SQL.replace('cf_test', 'cf_validation')})
 """
 
 
+def list_means(entries: DataFrame, truth: DataFrame) -> DataFrame:
+    """``algorithm, precision, ndcg, n_users`` over all listeners of ``truth``.
+
+    A listener without a list, who has played every train track, counts with 0.
+    """
+    n = truth.select("user_id").distinct().count()
+    per = per_list_metrics(entries.withColumn("split", F.lit("held")), truth.withColumn("split", F.lit("held")))
+    return per.groupBy("algorithm").agg(
+        F.try_divide(F.sum("list_precision"), F.lit(n)).alias("precision"),
+        F.try_divide(F.sum("graded_ndcg"), F.lit(n)).alias("ndcg"),
+    ).withColumn("n_users", F.lit(n).cast("long"))
+
+
 def bias_metrics(recs: DataFrame, test: DataFrame) -> DataFrame:
     """Mean list precision and graded NDCG over test listeners: ``model, metric, value, n_users``."""
-    entries = recs.select(F.lit("bias").alias("algorithm"), F.lit("test").alias("split"),
-                          "user_id", "rank", "track_id")
-    per = per_list_metrics(entries, test.withColumn("split", F.lit("test")))
-    out = per.agg(
-        F.avg("list_precision").alias("precision"),
-        F.avg("graded_ndcg").alias("ndcg"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    return out.select(F.explode(F.array(
+    means = list_means(recs.select(F.lit("bias").alias("algorithm"), "user_id", "rank", "track_id"), test)
+    return means.select(F.col("algorithm").alias("model"), F.inline(F.array(
         F.struct(F.lit("precision").alias("metric"), F.col("precision").alias("value")),
-        F.struct(F.lit("ndcg").alias("metric"), F.col("ndcg").alias("value")),
-    )).alias("m"), "n").select(
-        F.lit("bias").alias("model"), "m.metric", "m.value", F.col("n").cast("long").alias("n_users"))
+        F.struct(F.lit("ndcg").alias("metric"), F.col("ndcg").alias("value")))), "n_users")
 
 
 def run_bias_job(spark: SparkSession, data_dir: str, results_path: str,
                  damping: float = 5.0, n: int = 500, fraction: float = 1.0) -> DataFrame:
     """Entry point of the bias job.
 
-    Reads the splits with their declared schema (refusing other shapes),
-    times loading apart from fitting and evaluation, and appends a results
-    record (model, both metrics, load and train seconds) to
-    ``results_path``.  Returns the metric rows.  A ``fraction`` below 1 runs the
-    job on that share of the cleaned pairs, chosen by a hash.
+    Reads the splits with their declared schema (refusing other shapes), and appends
+    a results record to ``results_path``: the model, both metrics, and the seconds of
+    loading, fitting and evaluation, each apart.  Returns the metric rows.  A
+    ``fraction`` below 1 runs the job on that share of the cleaned pairs, chosen by a hash.
     """
     t0 = time.perf_counter()
-    train, test = (sample_fraction(clean_pairs(read_split(spark, data_dir, s)), fraction).persist()
+    train, test = (written(sample_fraction(clean_pairs(read_split(spark, data_dir, s)), fraction), s)
                    for s in ("train", "test"))
-    train.count()
-    test.count()
-    load_s = time.perf_counter() - t0
-
     t1 = time.perf_counter()
     model = B.fit_bias(train, damping)
+    model.users = written(model.users, "listener-offsets")
+    t2 = time.perf_counter()
     recs = B.recommend_bias(model, test.select("user_id"), train.select("user_id", "track_id"), n)
-    metrics = bias_metrics(recs, test).persist()
-    rows = metrics.collect()
-    train_s = time.perf_counter() - t1
+    metrics = written(bias_metrics(recs, test), "metrics")
+    record = {r["metric"]: r["value"] for r in metrics.collect()}
+    t3 = time.perf_counter()
 
-    record = {r["metric"]: r["value"] for r in rows}
     stamp = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     spark.createDataFrame(
         [("bias", float(damping), int(n), record.get("precision"), record.get("ndcg"),
-          float(load_s), float(train_s), stamp)],
-        "model string, damping double, n int, precision double, ndcg double, "
-        "load_seconds double, train_seconds double, written_at timestamp",
+          t1 - t0, t2 - t1, t3 - t2, stamp)],
+        "model string, damping double, n int, precision double, ndcg double, load_seconds double, "
+        "train_seconds double, evaluation_seconds double, written_at timestamp",
     ).write.mode("append").parquet(results_path)
-    train.unpersist()
-    test.unpersist()
     return metrics
 
 
@@ -190,7 +189,81 @@ per AS (
   SELECT r.user_id, avg(CASE WHEN h.count IS NOT NULL THEN 1.0 ELSE 0.0 END) AS precision,
          sum(COALESCE(h.count, 0) / greatest(1.0, log2(r.rank))) / max(ts.ideal) AS ndcg
   FROM r LEFT JOIN h USING (user_id, track_id) JOIN ts USING (user_id) GROUP BY r.user_id
-)
-SELECT 'bias' AS model, 'precision' AS metric, avg(precision) AS value, count(*) AS n_users FROM per
-UNION ALL SELECT 'bias', 'ndcg', avg(ndcg), count(*) FROM per
+),
+every AS (SELECT COALESCE(precision, 0) AS precision, COALESCE(ndcg, 0) AS ndcg FROM ts LEFT JOIN per USING (user_id))
+SELECT 'bias' AS model, 'precision' AS metric, avg(precision) AS value, count(*) AS n_users FROM every
+UNION ALL SELECT 'bias', 'ndcg', avg(ndcg), count(*) FROM every
+"""
+
+
+DAMPINGS = (0.0, 1.0, 5.0, 25.0, 125.0)
+
+
+def run_bias_tuning(spark: SparkSession, data_dir: str, results_path: str,
+                    dampings: tuple[float, ...] = DAMPINGS, n: int = 500) -> DataFrame:
+    """Choose the bias model's damping on validation, and evaluate only that one on test.
+
+    All dampings share the cleaned splits and one aggregate per track.  A listener's
+    own offset does not change the order of the tracks, so it is not fitted.  The
+    best damping has the highest graded NDCG; ties at 9 decimals go to the smaller one.
+    Appends every metric to ``results_path`` and returns one row per damping:
+    ``damping, precision, ndcg, best, test_precision, test_ndcg``.
+    """
+    train, valid, test = (written(clean_pairs(read_split(spark, data_dir, s)), s) for s in ("train", "validation", "test"))
+    sums, seen = B.sum_tracks(train), train.select("user_id", "track_id")
+    no_offsets = spark.createDataFrame([], "user_id string, b_u double")
+
+    def means(some, held) -> dict:
+        entries = [
+            B.recommend_bias(B.BiasModel(sums.mu, sums.offsets(d), no_offsets, d), held.select("user_id"), seen, n)
+            .select(F.lit(str(d)).alias("algorithm"), "user_id", "rank", "track_id") for d in some]
+        return {float(r.algorithm): (r.precision, r.ndcg)
+                for r in list_means(reduce(DataFrame.unionByName, entries), held).collect()}
+
+    dampings = sorted({float(d) for d in dampings})
+    found = means(dampings, valid)
+    # Without validation listeners there is nothing to choose by.
+    best = min(found, key=lambda d: (-round(found[d][1], 9), d)) if found else None
+    tested = means([best], test).get(best, (None, None)) if found else (None, None)
+    nothing = (None, None)
+    rows = [(d, *found.get(d, nothing), d == best, *(tested if d == best else nothing)) for d in dampings]
+    results = [("bias", r[0], split, metric, value) for r in rows
+               for split, pair in (("validation", r[1:3]), ("test", r[4:6])) if split == "validation" or r[3]
+               for metric, value in zip(("precision", "ndcg"), pair)]
+    spark.createDataFrame(results, "model string, damping double, split string, metric string, value double") \
+        .write.mode("append").parquet(results_path)
+    return spark.createDataFrame(
+        rows, "damping double, precision double, ndcg double, best boolean, test_precision double, test_ndcg double")
+
+
+def bias_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dampings 0, 1, 5, 25 and 125 on validation, the best of them on test."""
+    return run_bias_tuning(spark, data_dir, work_path(spark, "results", "bias_tuning", fresh_key()))
+
+
+def _tuning_sql(split: str) -> str:
+    """Mean precision and NDCG of each damping for the listeners of one split."""
+    return f"""
+WITH t AS ({clean('cf_train')}), h AS ({clean('cf_' + split)}),
+d AS (SELECT unnest([0.0, 1.0, 5.0, 25.0, 125.0]::DOUBLE[]) AS damping),
+b AS (SELECT damping, track_id, round(sum(count - mu) / (count(*) + damping), 9) AS b_i
+      FROM t, d, (SELECT avg(count) AS mu FROM t) GROUP BY damping, track_id),
+u AS (SELECT user_id, sum(count / greatest(1.0, log2(pos))) AS ideal FROM (
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY count DESC) AS pos FROM h) GROUP BY user_id),
+r AS (SELECT damping, u.user_id, u.ideal, b.track_id,
+             ROW_NUMBER() OVER (PARTITION BY damping, u.user_id ORDER BY b_i DESC, b.track_id) AS rank
+      FROM u CROSS JOIN b
+      WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.user_id = u.user_id AND t.track_id = b.track_id)),
+per AS (SELECT damping, r.user_id, avg((h.count IS NOT NULL)::INT) AS precision,
+               sum(COALESCE(h.count, 0) / greatest(1.0, log2(rank))) / max(ideal) AS ndcg
+        FROM r LEFT JOIN h USING (user_id, track_id) WHERE rank <= 500 GROUP BY damping, r.user_id)
+SELECT damping, sum(precision) / (SELECT count(*) FROM u) AS precision, sum(ndcg) / (SELECT count(*) FROM u) AS ndcg
+FROM per GROUP BY damping"""
+
+
+BIAS_TUNING_JOB_SQL = f"""
+SELECT v.damping, v.precision, v.ndcg, v.nth = 1 AS best,
+       CASE WHEN v.nth = 1 THEN t.precision END AS test_precision, CASE WHEN v.nth = 1 THEN t.ndcg END AS test_ndcg
+FROM (SELECT *, ROW_NUMBER() OVER (ORDER BY round(ndcg, 9) DESC, damping) AS nth FROM ({_tuning_sql('validation')})) v
+LEFT JOIN ({_tuning_sql('test')}) t USING (damping)
 """

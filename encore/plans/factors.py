@@ -214,11 +214,16 @@ def als_evaluate_saved(spark: SparkSession, data_dir: str, k: int = 500,
 
 
 def summarize_lists(recs: DataFrame, truth: DataFrame, model: str, split: str,
-                    cut: int = 20) -> DataFrame:
-    """``model, metric, value, n_users`` for map, ndcg_at_<cut>, precision_at_<cut>."""
+                    cut: int = 20, listeners: DataFrame | None = None) -> DataFrame:
+    """``model, metric, value, n_users`` for map, ndcg_at_<cut>, precision_at_<cut>.
+
+    With ``listeners`` (who all have truth), those without a list count with 0.
+    """
     entries = recs.select(F.lit(model).alias("algorithm"), F.lit(split).alias("split"),
                           "user_id", "rank", "track_id")
     per = per_list_metrics(entries, truth, cut)
+    if listeners is not None:
+        per = listeners.select("user_id").join(per, "user_id", "left").na.fill(0.0, ["ap", "ndcg_at_k", "precision_at_k"])
     wide = per.agg(
         F.avg("ap").alias("map"), F.avg("ndcg_at_k").alias("ndcg"),
         F.avg("precision_at_k").alias("prec"), F.count(F.lit(1)).alias("n"))
@@ -249,7 +254,7 @@ def compare_recommenders(spark: SparkSession, data_dir: str, k: int = 500,
     }
     out = None
     for name, recs in lists.items():
-        part = summarize_lists(recs, truth, name, "test")
+        part = summarize_lists(recs, truth, name, "test", listeners=listeners)
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import sys
 import uuid
 from pathlib import Path
 
@@ -103,3 +104,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, "tables", f"{name}-{fresh_key()}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def ship_by_value(module: str) -> None:
+    """Pickle a module's functions by value, so executors that run them in numpy and
+    pyarrow need no copy of this package."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module])

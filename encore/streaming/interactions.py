@@ -114,7 +114,6 @@ def stream_bias(spark: SparkSession, paths: dict[str, str], out: str, damping: f
         pairs = current(spark, f"{out}/pairs", PAIR, ["count"])
         model = B.fit_bias(pairs.drop("split"), damping)
         write_batch(model.rows(), f"{out}/model", batch_id)
-        model.release()
 
     run_until_done(pair_totals(raw).writeStream.outputMode("update").foreachBatch(publish)
                    .option("checkpointLocation", f"{out}/_checkpoints/bias"), "bias_model")
