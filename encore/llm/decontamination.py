@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField
 
-from encore.llm.texts import ALPHANUMERIC, Words, with_columns
+from encore.llm.texts import ALPHANUMERIC, Words, filtered, with_columns
 
 WINDOW = 10
 SHARD_BYTES = 8 << 20
@@ -121,7 +121,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     total = items.agg(F.sum("size")).first()[0] or 0
     blocks = -(-total // BLOCK_BYTES) or 1
     found = docs
-    fields = [StructField("n_words", LongType()), StructField("covered", ArrayType(LongType())),
+    fields = [StructField("n_words", LongType()), StructField("covered words", ArrayType(LongType())),
               StructField("longest_match", LongType()), StructField("items", ArrayType(StringType()))]
     parts = []
     for k in range(blocks):
@@ -155,20 +155,24 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
         found = with_columns(found, fields, prepare, most=SHARD_BYTES)
         if blocks > 1:
-            parts.append((f"covered in {k}", f"longest in {k}", f"items in {k}"))
-            found = found.withColumnsRenamed(dict(zip(("covered", "longest_match", "items"), parts[-1])))
+            parts.append((f"covered words in {k}", f"longest in {k}", f"items in {k}"))
+            found = found.withColumnsRenamed(dict(zip(("covered words", "longest_match", "items"), parts[-1])))
     if parts:
         covered, longest, named = zip(*parts)
         found = found.withColumns({
-            "covered": F.flatten(F.array(*(f"`{c}`" for c in covered))),
+            "covered words": F.flatten(F.array(*(f"`{c}`" for c in covered))),
             "longest_match": F.greatest(*(f"`{c}`" for c in longest)),
             "items": F.array_sort(F.array_distinct(F.flatten(F.array(*(f"`{c}`" for c in named)))))}).drop(*covered, *longest, *named)
-    return found.withColumn("n_hit", F.size(F.array_distinct("covered")).cast("long")).drop("covered")
+    return found.withColumn("n_hit", F.size(F.array_distinct("covered words")).cast("long")).drop("covered words")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The rows of ``docs`` that repeat no run of ``window`` words of the benchmark."""
-    return find_passages(docs, benchmark, window).where("n_hit = 0").select(docs.columns)
+    """The rows of ``docs`` that repeat no run of ``window`` words of the benchmark.
+
+    All their columns stay as they are, whatever their names.
+    """
+    return filtered(docs, lambda rows: find_passages(rows, benchmark, window), "n_hit = 0",
+                    ["n_words", "n_hit", "longest_match", "items"])
 
 
 def contaminated_documents(spark, data_dir: str) -> DataFrame:

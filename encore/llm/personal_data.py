@@ -62,7 +62,7 @@ def mentions(text: str) -> list[tuple[int, int, int, str, str]]:
             found.append((at - name, host.end(), kind))
         at = text.find("@", last)
     for m in _ADDRESS.finditer(text):
-        if m[1] and all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split(".")):
+        if m[1] and all(len(p) < 4 and int(p or 0) < 256 for p in (x.lstrip("0") for x in m[0].split("."))):
             found.append((m.start(), m.end(), 1))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 14 and 14 <= len(d := _digits(m[0])) <= 19 and passes_luhn(d):

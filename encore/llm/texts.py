@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 # Bytes of text that are turned into arrays at once.  Longer texts go whole.
@@ -156,3 +157,14 @@ def with_columns(
 
     read = list(dict.fromkeys([*names, text_column]))
     return docs.select(*(f"`{n}`" for n in read)).mapInArrow(run, schema)
+
+
+def filtered(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: str, made: list[str]) -> DataFrame:
+    """Rows of ``docs`` for which ``condition`` holds on what ``judge`` adds to them.
+
+    ``made`` names the columns that ``judge`` adds.  Those of ``docs`` with such a name
+    are set aside meanwhile, so every column comes out as it was.
+    """
+    own = {c: f"own column {k}" for k, c in enumerate(docs.columns) if c.lower() in made}
+    kept = judge(docs.withColumnsRenamed(own)).where(condition)
+    return kept.select(*(F.col(f"`{own.get(c, c)}`").alias(c) for c in docs.columns))

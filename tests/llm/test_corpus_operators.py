@@ -24,7 +24,7 @@ from encore.llm import (
     toxicity,
 )
 from encore.llm.components import connected_components
-from encore.llm.texts import Words
+from encore.llm.texts import Words, filtered
 
 BASE = " ".join(f"word{k}" for k in range(120))
 # Nulls, empty texts, repeated rows, near copies and a clashing extra column.
@@ -360,3 +360,37 @@ def test_language_model_equals_plain_counts_also_where_contexts_are_split(spark,
     assert len(model.levels[1].names) > 5 and len(model.levels[1].split[0])
     assert np.allclose(*scores, atol=1e-9)
     assert np.allclose(scores[0], plain_scores(texts, asked), atol=1e-9)
+
+
+def test_stages_keep_columns_with_the_names_they_use(spark):
+    """Each column holds a mark that has to come out again; the texts are made up for this test."""
+    names = ["n_words", "n_hit", "longest_match", "items", "covered", "toxicity", "Items "]
+    passage = "one two three four five six seven eight nine ten eleven"
+    rows = [(1, passage), (2, "nothing of the kind"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").select("*", *(F.lit(n).alias(n) for n in names))
+    benchmark = spark.createDataFrame([("b", passage)], "item_id string, text string")
+    labels = [(1, 1), (2, 0)]
+    kept = decontamination.without_benchmark(docs, benchmark)
+    assert sorted(map(tuple, kept.collect())) == [(2, rows[1][1], *names), (3, None, *names)]
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    found = filtered(docs, lambda d: toxicity.score_toxicity(d, model), "toxicity <= 1", ["toxicity"])
+    assert found.columns == docs.columns and all(r.toxicity == "toxicity" for r in found.collect())
+
+
+def test_addresses_with_very_many_zeros():
+    (found,) = [m for m in personal_data.mentions("at 1.2.3." + "0" * 5000 + " now") if m[2] == 1]
+    assert found[:2] == (3, 5009)
+    assert not [m for m in personal_data.mentions("at 1.2.3." + "9" * 5000) if m[2] == 1]
+
+
+def test_pipeline_on_odd_rows(spark, docs, tmp_path):
+    """All stages on nulls, repeated rows and a clashing column: clean documents stay whole."""
+    texts = docs.withColumnRenamed("score", "toxicity")
+    texts.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([("b", "few words")], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame([(1, 0), (5, 0)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    # One of the four near copies stays, and the benchmark's text goes.
+    assert len({r.doc_id for r in packed} & {1, 2, 3, 4}) == 1 and not {5, 6} & {r.doc_id for r in packed}
+    assert {7, 8, 9, 10, None} <= {r.doc_id for r in packed}
+    assert all(len(r.ids) == r.length for r in packed)
