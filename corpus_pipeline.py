@@ -14,13 +14,14 @@ from encore.llm.near_duplicates import without_near_duplicates
 from encore.llm.packing import pack_documents
 from encore.llm.personal_data import without_personal_data
 from encore.llm.storage import stored
+from encore.llm.texts import filtered
 from encore.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity is below one half, learnt from the ``labels`` table."""
     model = fit_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
+    return filtered(docs, lambda rows: score_toxicity(rows, model), "toxicity < 0.5", ["toxicity"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
