@@ -28,8 +28,9 @@ from encore.llm.texts import hashes, text_bytes, with_columns
 
 CAPACITY = 1024
 END = 2
-# Bytes of encoded stretches, and of what holds them, that a task remembers; it starts anew beyond that.
-REMEMBERED = 100 << 20
+# Bytes of encoded stretches, and of what holds them, that a worker process remembers from
+# task to task; it starts anew beyond that.
+REMEMBERED = 128 << 20
 _HELD = 160
 
 # Bytes that may begin white space: ASCII, and the first bytes of U+0085, U+00A0 and U+1680 to U+3000.
@@ -87,13 +88,17 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def _tokenizer(tokenizer_json: str):
-    """Worker processes keep the vocabulary from task to task, and nothing else."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     return Tokenizer.from_str(tokenizer_json)
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str, end: int) -> Encoder:
+    return Encoder(tokenizer_json, end)
+
+
 def plan(lengths: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, list[tuple[int, int]]]]:
     """Sequences for so many pieces of each length: (how many alike, [(length, copies), ...])."""
     left = {k: n for k, n in lengths.items() if n}
@@ -163,7 +168,7 @@ def pack_documents(
         fields.append(StructField("ids", ArrayType(IntegerType())))
 
     def prepare():
-        encode, seen = Encoder(vocabulary.value, end), np.zeros(capacity + 1, np.int64)
+        encode, seen = _encoder(vocabulary.value, end), np.zeros(capacity + 1, np.int64)
 
         def compute(texts):
             rows, ends = [], [0]
