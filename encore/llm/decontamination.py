@@ -9,23 +9,30 @@ bounded by the shard and by one block of the benchmark.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField
 
+from encore.llm.storage import stored
 from encore.llm.texts import ALPHANUMERIC, Words, filtered, with_columns
 
 WINDOW = 10
 SHARD_BYTES = 8 << 20
-# Benchmark text that is sent to the executors at once.  A larger benchmark goes
-# in several blocks, one after the other.
+# Benchmark text that is sent to the executors at once.
 BLOCK_BYTES = 16 << 20
 
 
-def suffix_array(tokens: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes in order, by prefix doubling over what is still tied."""
+def suffix_array(tokens: np.ndarray, ranks: list[np.ndarray] | None = None) -> np.ndarray:
+    """Start positions of all suffixes in order, by prefix doubling over what is still tied.
+
+    ``ranks`` receives each suffix's rank by its first 1, 2, 4, ... words; equal
+    ranks mean equal words.
+    """
     n = len(tokens)
     order = np.argsort(tokens, kind="stable")
     new = np.ones(n + 1, bool)
@@ -35,6 +42,8 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     rank[order] = place
     step = 1
     while True:
+        if ranks is not None:
+            ranks.append(rank.astype(np.int32))
         tied = np.flatnonzero(~(new[:-1] & new[1:]))
         if not len(tied):
             return order
@@ -79,10 +88,50 @@ def _search(tokens, order, test, starts, widths, after):
     return low
 
 
-def matches(tokens: np.ndarray, test: np.ndarray, test_at: np.ndarray, window: int):
-    """Longest verbatim matches: text position, test position and length in words.
+def _covered(starts: np.ndarray, widths: np.ndarray, size: int) -> np.ndarray:
+    """Whether each of ``size`` words lies in one of the runs."""
+    change = np.bincount(starts, minlength=size + 1) - np.bincount(starts + widths, minlength=size + 1)
+    return np.cumsum(change)[:size] > 0
+
+
+def _longest(tokens: np.ndarray, hit: np.ndarray, test: np.ndarray, test_hit: np.ndarray) -> np.ndarray:
+    """Length of the longest match with the test that starts at each hit word.
+
+    Hit words of both sides are sorted together.  A suffix shares most with the
+    test's suffix just before or after it.
+    """
+    parts = []
+    for words, inside in ((tokens, hit), (test, test_hit)):
+        taken = inside.copy()
+        taken[1:] |= inside[:-1]  # the word after each run becomes its end mark
+        parts.append((words[taken], inside[taken]))
+    inside = np.concatenate([x[1] for x in parts])
+    words = np.unique(np.concatenate([x[0] for x in parts]), return_inverse=True)[1]
+    words[~inside] = len(words) + np.arange((~inside).sum())
+    ranks: list[np.ndarray] = []
+    order = suffix_array(words, ranks)
+    n, own = len(words), len(parts[0][0])
+    ours = np.flatnonzero(order < own)
+    tests = np.flatnonzero(order >= own)
+    after = np.searchsorted(tests, ours)
+    longest = np.zeros(own, np.int64)
+    for near in (np.maximum(after - 1, 0), np.minimum(after, len(tests) - 1)):
+        a, b = order[ours].copy(), order[tests[near]]
+        for k in reversed(range(len(ranks))):
+            step = np.where(ranks[k][np.minimum(a, n)] == ranks[k][np.minimum(b, n)], 1 << k, 0)
+            a, b = a + step, b + step
+        longest[order[ours]] = np.maximum(longest[order[ours]], a - order[ours])
+    return longest[inside[:own]]
+
+
+def matches(tokens: np.ndarray, doc_at: np.ndarray, test: np.ndarray, test_at: np.ndarray, window: int):
+    """What the texts repeat of the test.
 
-    Only matches of ``window`` words, or of a whole shorter item, are given.
+    Gives whether each word is hit; the longest match that starts at each word
+    (0 at words that start none); and pairs of text numbers and item numbers that
+    match, as lists.  Only matches of ``window`` words, or of a whole shorter item,
+    count.  Equal windows are handled as ranges of the suffix array and never
+    paired, so memory does not grow with how often a passage is repeated.
     """
     sizes = np.diff(test_at) - 1
     windows = np.where(sizes > 0, np.maximum(sizes - window + 1, 1), 0)
@@ -90,20 +139,66 @@ def matches(tokens: np.ndarray, test: np.ndarray, test_at: np.ndarray, window: i
     widths = np.repeat(np.minimum(sizes, window), windows)
     order = suffix_array(tokens)
     low = _search(tokens, order, test, starts, widths, False)
-    found = _search(tokens, order, test, starts, widths, True) - low
-    at = order[np.repeat(low - np.cumsum(found) + found, found) + np.arange(found.sum())]
-    begin, length = np.repeat(starts, found), np.repeat(widths, found)
-    longer = np.flatnonzero((at > 0) & (begin > 0))
-    inner = longer[tokens[at[longer] - 1] == test[begin[longer] - 1]]
-    first = np.ones(len(at), bool)
-    first[inner] = False  # a match that starts earlier covers it
-    at, begin, length = at[first], begin[first], length[first]
-    grow = np.arange(len(at))
-    while len(grow):
-        a, b = at[grow] + length[grow], begin[grow] + length[grow]
-        grow = grow[(a < len(tokens)) & (b < len(test)) & (tokens[np.minimum(a, len(tokens) - 1)] == test[np.minimum(b, len(test) - 1)])]
-        length[grow] += 1
-    return at, begin, length
+    high = _search(tokens, order, test, starts, widths, True)
+    found = np.flatnonzero(low < high)
+    longest = np.zeros(len(tokens), np.int64)
+    if not len(found):
+        return longest > 0, longest, []
+    starts, widths, low, high = starts[found], widths[found], low[found], high[found]
+    for width in np.unique(widths):
+        own = widths == width
+        longest[order[_covered(low[own], (high - low)[own], len(order))]] = width
+    at = np.flatnonzero(longest)
+    hit = _covered(at, longest[at], len(tokens))
+    whole = np.zeros(len(tokens), np.int64)
+    whole[hit] = _longest(tokens, hit, test, _covered(starts, widths, len(test)))
+    # Less than a window may match by chance beside a short item; that is no match.
+    longest = np.where((longest > 0) & (whole >= window), whole, longest)
+
+    ranges, of = np.unique(np.stack([low, high], 1), axis=0, return_inverse=True)
+    of = of.ravel()
+    items: list[set[int]] = [set() for _ in ranges]
+    for k, item in zip(of.tolist(), (np.searchsorted(test_at, starts, side="right") - 1).tolist()):
+        items[k].add(item)
+    doc = np.searchsorted(doc_at, order, side="right") - 1
+    # The windows of one passage mostly have the same texts and items.
+    pairs = {(np.unique(doc[a:b]).tobytes(), frozenset(i)) for (a, b), i in zip(ranges.tolist(), items)}
+    return hit, longest, [(np.frombuffer(d, doc.dtype).tolist(), i) for d, i in pairs]
+
+
+_FOUND = [StructField("n_words", LongType()), StructField("covered words", ArrayType(LongType())),
+          StructField("longest_match", LongType()), StructField("items", ArrayType(StringType()))]
+
+
+def _search_block(docs: DataFrame, items: DataFrame, window: int) -> tuple[DataFrame, Broadcast]:
+    """``docs`` with the columns ``_FOUND`` for ``items``, which go to all executors."""
+    rows = items.select("item_id", "text").toArrow()
+    tokens, at = _with_ends(Words(rows.column("text"), ALPHANUMERIC))
+    # The test's own marks must differ from those of the documents.
+    ends = at[1:] - 1
+    tokens[ends] = np.uint64(2**64 - 1) - tokens[ends]
+    sent = docs.sparkSession.sparkContext.broadcast((tokens, at, rows.column("item_id").to_pylist()))
+
+    def prepare():
+        test, test_at, names = sent.value
+
+        def compute(texts):
+            words = Words(texts, ALPHANUMERIC)
+            tokens, doc_at = _with_ends(words)
+            hit, longest, pairs = matches(tokens, doc_at, test, test_at, window)
+            hits = [set() for _ in range(len(texts))]
+            for docs, items in pairs:
+                found = {names[i] for i in items} - {None}
+                for d in docs:
+                    hits[d] |= found
+            where = np.flatnonzero(hit)
+            ends = np.searchsorted(where, doc_at)
+            covered = where - np.repeat(doc_at[:-1], np.diff(ends))
+            return [words.counts, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(covered, pa.int64())),
+                    np.maximum.reduceat(longest, doc_at[:-1]), pa.array([sorted(x) for x in hits], pa.list_(pa.string()))]
+        return compute
+
+    return with_columns(docs, _FOUND, prepare, most=SHARD_BYTES), sent
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -114,56 +209,36 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     items with such runs.  An item of fewer words counts as one run.  Case of A-Z,
     punctuation and white space don't matter.  Null or wordless texts and items
     match nothing; an item without an id only lacks in ``items``; repeated items count once.
+
+    A benchmark of more than ``BLOCK_BYTES`` is searched block by block.  The texts
+    that a block hits are stored before the next block is sent, and the block is freed.
     """
-    spark = docs.sparkSession
     items = (benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
              .withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")))
-    total = items.agg(F.sum("size")).first()[0] or 0
-    blocks = -(-total // BLOCK_BYTES) or 1
-    found = docs
-    fields = [StructField("n_words", LongType()), StructField("covered words", ArrayType(LongType())),
-              StructField("longest_match", LongType()), StructField("items", ArrayType(StringType()))]
+    blocks = -(-(items.agg(F.sum("size")).first()[0] or 0) // BLOCK_BYTES) or 1
+    count = F.size("covered words").cast("long")
+    if blocks == 1:
+        found, _ = _search_block(docs, items, window)
+        return found.withColumn("n_hit", count).drop("covered words")
+
+    key = F.sha2("text", 256)
     parts = []
     for k in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).select("item_id", "text").toArrow()
-        tokens, at = _with_ends(Words(rows.column("text"), ALPHANUMERIC))
-        # The test's own marks must differ from those of the documents.
-        ends = at[1:] - 1
-        tokens[ends] = np.uint64(2**64 - 1) - tokens[ends]
-        sent = spark.sparkContext.broadcast((tokens, at, rows.column("item_id").to_pylist()))
-
-        def prepare(sent=sent):
-            test, test_at, ids = sent.value
-            names = np.array(ids, dtype=object)
-
-            def compute(texts):
-                words = Words(texts, ALPHANUMERIC)
-                tokens, doc_at = _with_ends(words)
-                where, begin, length = matches(tokens, test, test_at, window)
-                doc = np.searchsorted(doc_at, where, side="right") - 1
-                item = np.searchsorted(test_at, begin, side="right") - 1
-                longest = np.zeros(len(texts), np.int64)
-                np.maximum.at(longest, doc, length)
-                covered, hits = [set() for _ in range(len(texts))], [set() for _ in range(len(texts))]
-                for d, i, s, n in zip(doc.tolist(), item.tolist(), (where - doc_at[doc]).tolist(), length.tolist()):
-                    covered[d].update(range(s, s + n))
-                    if names[i] is not None:
-                        hits[d].add(names[i])
-                return [words.counts, pa.array(map(sorted, covered), pa.list_(pa.int64())), longest,
-                        pa.array([sorted(x) for x in hits], pa.list_(pa.string()))]
-            return compute
-
-        found = with_columns(found, fields, prepare, most=SHARD_BYTES)
-        if blocks > 1:
-            parts.append((f"covered words in {k}", f"longest in {k}", f"items in {k}"))
-            found = found.withColumnsRenamed(dict(zip(("covered words", "longest_match", "items"), parts[-1])))
-    if parts:
-        covered, longest, named = zip(*parts)
-        found = found.withColumns({
-            "covered words": F.flatten(F.array(*(f"`{c}`" for c in covered))),
-            "longest_match": F.greatest(*(f"`{c}`" for c in longest)),
-            "items": F.array_sort(F.array_distinct(F.flatten(F.array(*(f"`{c}`" for c in named)))))}).drop(*covered, *longest, *named)
-    return found.withColumn("n_hit", F.size(F.array_distinct("covered words")).cast("long")).drop("covered words")
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
+        found, sent = _search_block(docs.select("text"), block, window)
+        parts.append(stored(found.where(count > 0).select(key.alias("key of text"), *(f.name for f in _FOUND[1:]))
+                            .dropDuplicates(["key of text"]), "passages"))
+        sent.destroy()
+    hit = reduce(DataFrame.unionByName, parts).groupBy("key of text").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("covered words")))).cast("long").alias("n_hit"),
+        F.max("longest_match").alias("longest_match"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    counted = with_columns(docs.drop("n_hit", "longest_match", "items"), _FOUND[:1],
+                           lambda: lambda texts: [Words(texts, ALPHANUMERIC).counts])
+    return (counted.withColumn("key of text", key).join(hit, "key of text", "left").drop("key of text")
+            .withColumns({"n_hit": F.coalesce("n_hit", F.lit(0).cast("long")),
+                          "longest_match": F.coalesce("longest_match", F.lit(0).cast("long")),
+                          "items": F.coalesce("items", F.array().cast("array<string>"))}))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -108,6 +108,42 @@ def test_benchmark_passages(spark, none, monkeypatch, block):
     assert decontamination.find_passages(docs, items.limit(0)).where("n_hit > 0").count() == 0
 
 
+@pytest.mark.parametrize("block", [16 << 20, 300])
+def test_benchmark_passages_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)
+    rng = np.random.default_rng(5)
+    texts = [" ".join(rng.choice(["a", "b", "c"], n, p=[0.8, 0.1, 0.1])) for n in rng.integers(0, 60, 50)]
+    items = [" ".join(rng.choice(["a", "b", "c"], n, p=[0.8, 0.1, 0.1])) for n in rng.integers(0, 40, 25)]
+    found = decontamination.find_passages(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame([(str(k), t) for k, t in enumerate(items)], "item_id string, text string"))
+    for row in found.collect():
+        text, hit, longest, named = texts[row.doc_id].split(), set(), 0, set()
+        for k, item in enumerate(x.split() for x in items):
+            width = min(len(item), 10)
+            for i in range(len(item) - width + 1 if item else 0):
+                for at in range(len(text) - width + 1):
+                    if text[at : at + width] == item[i : i + width]:
+                        size = width
+                        while text[at + size : at + size + 1] == item[i + size : i + size + 1] != []:
+                            size += 1
+                        hit |= set(range(at, at + width))
+                        longest, named = max(longest, size), named | {str(k)}
+        assert (row.n_words, row.n_hit, row.longest_match, row["items"]) == (len(text), len(hit), longest, sorted(named))
+
+
+def test_benchmark_of_one_repeated_word_takes_little_memory():
+    import tracemalloc
+
+    tokens, test = np.full(20_001, 7, np.uint64), np.full(801, 7, np.uint64)
+    tokens[-1], test[-1] = 0, 1
+    tracemalloc.start()
+    hit, longest, pairs = decontamination.matches(tokens, np.array([0, 20_001]), test, np.array([0, 801]), 10)
+    assert tracemalloc.get_traced_memory()[1] < 50 << 20
+    tracemalloc.stop()
+    assert (hit.sum(), longest.max(), pairs) == (20_000, 800, [([0], {0})])
+
+
 def test_benchmark_items_without_an_id_are_searched(spark):
     run = " ".join(f"w{k}" for k in range(12))
     docs = spark.createDataFrame([(1, f"so {run}"), (2, "w0 w1")], "doc_id long, text string")
