@@ -3,8 +3,8 @@
 Each text of a page has a path of tags from the root.  Length and punctuation are
 summed by path, smoothed along the path towards the root, fused into one figure
 and cut at a share of the best.  The paths that pass have an innermost common
-element.  The article or main element around it is the article, and all its texts
-are kept, short ones too.  Where there is none, a headline or text that stands
+element.  The article or main element around it is the article, and its texts are
+kept, short ones too, but for paths that hold nothing but lists of links.  Where there is none, a headline or text that stands
 beside the common element belongs to the article as well, unless it is mostly links.
 Elements that never hold article text, such as menus and scripts, take no part.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import html as entities
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +24,12 @@ from encore.llm.texts import with_columns
 
 # Share of the best path's figure that a path needs.
 LEAST = 0.2
+# Elements on a path.  Those nested deeper share the path of the last one, as browsers do
+# it, so a page of unclosed tags takes time in proportion to its length.
+DEEPEST = 512
+
+# In a list of links, their text is more than this many times the text beside them.
+LINKED = 4
 
 # Elements whose source is not markup, and those that only hold page furniture.
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp", "template"}
@@ -42,19 +48,29 @@ _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _STOPS = re.compile(r"[.,;:!?…。，、！？]")
 _SENTENCE = re.compile(r"""[.!?…]["'”’)]*(?:\s|$)|[。！？]""")
+_NO_LETTERS = re.compile(r"[\W_]+")
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_CONTAINERS = {"div", "section", "ul", "ol", "dl", "table", "center", "details"}
 _NEVER_MARKED = {"html", "body", "main", "article"} | _HEADINGS
 
 
 def _texts(page: str):
     """Path, numbers of the elements on it, block number and source of every text outside furniture, in page order."""
-    stack: list[tuple[str, str, bool, int]] = []  # tag, tag with its marks, whether in furniture, start in the page
+    # Tag, whether in furniture, path and numbers of the elements around a text.
+    stack: list[tuple[str, bool, tuple[str, ...], tuple[int, ...]]] = [("", False, (), ())]
+    opened: Counter[str] = Counter()
+
+    def close(k: int) -> None:
+        opened.subtract(s[0] for s in stack[k:])
+        del stack[k:]
+
     block = at = 0
     while at < len(page):
         tag = page.find("<", at)
         tag = len(page) if tag < 0 else tag
-        if tag > at and not (stack and stack[-1][2]):
-            yield tuple(s[1] for s in stack), tuple(s[3] for s in stack), block, page[at:tag]
+        _, outside, path, elements = stack[-1]
+        if tag > at and not outside:
+            yield path, elements, block, page[at:tag]
         if tag == len(page):
             return
         if page.startswith("<!--", tag):
@@ -69,34 +85,38 @@ def _texts(page: str):
             elif re.match("</?[a-zA-Z!]", page[tag : tag + 3]):
                 return  # the page breaks off inside a tag
             else:
-                if not (stack and stack[-1][2]):
-                    yield tuple(s[1] for s in stack), tuple(s[3] for s in stack), block, "&lt;"
+                if not outside:
+                    yield path, elements, block, "&lt;"
                 at = tag + 1
             continue
         at, name = m.end(), m[2].lower()
         block += name not in _INLINE
-        if name == "br" and not (stack and stack[-1][2]):
-            yield tuple(s[1] for s in stack), tuple(s[3] for s in stack), block, " "
+        if name == "br" and not outside:
+            yield path, elements, block, " "
         if m[1]:
-            open_ = [s[0] for s in stack]
-            if name in open_:
-                del stack[len(open_) - 1 - open_[::-1].index(name) :]
+            if opened[name] > 0:
+                close(next(k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name))
             continue
         if name in _EMPTY or m[3].endswith("/") and name not in _RAW:
             continue
         ended = _ENDS.get(name, set()) if name in _KEEPS_PARAGRAPH or name in _ENDS else {"p"}
-        for k in range(len(stack) - 1, -1, -1):
-            if stack[k][0] in ended:
-                del stack[k:]
-                break
-            if stack[k][0] not in _INLINE and stack[k][0] != "p":
-                break
+        if any(opened[x] > 0 for x in ended):
+            for k in range(len(stack) - 1, 0, -1):
+                if stack[k][0] in ended:
+                    close(k)
+                    break
+                if stack[k][0] not in _INLINE and stack[k][0] != "p":
+                    break
         marks = " ".join(sorted({w for v in _NAMED.findall(m[3]) for w in re.split("[^a-z0-9]+", "".join(v).lower()) if w}))
-        outside = name in _FURNITURE or name == "header" and not any(s[0] in ("article", "main") for s in stack)
-        outside = outside or name not in _NEVER_MARKED and any(
+        own = name in _FURNITURE or name == "header" and not (opened["article"] > 0 or opened["main"] > 0)
+        own = own or name not in _NEVER_MARKED and any(
             w and _MARKS.issuperset(w) for v in _NAMED.findall(m[3]) for n in "".join(v).lower().split()
             for w in [[x for x in re.split("[^a-z0-9]+", n) if x]])
-        stack.append((name, f"{name} {marks}", outside or bool(stack) and stack[-1][2], at))
+        _, outside, path, elements = stack[-1]
+        if len(path) < DEEPEST:
+            path, elements = (*path, f"{name} {marks}"), (*elements, at)
+        stack.append((name, own or outside, path, elements))
+        opened[name] += 1
         if name in _RAW:
             end = re.compile(f"</{re.escape(name)}", re.I).search(page, at)
             at = end.start() if end else len(page)
@@ -148,6 +168,34 @@ def _beside(found, root: tuple[str, ...], within: int) -> set[int]:
     return {k for k in kept if min(reach) <= k <= max(reach)}
 
 
+def _menus(found: list, depth: int) -> set[tuple[str, ...]]:
+    """Paths of more than ``depth`` elements whose texts, summed over the page, are only a list of links.
+
+    Such a path has two links or more, no sentence, and next to no text beside the links.
+    """
+    texts: dict[tuple, list] = defaultdict(list)
+    for path, elements, _, text in found:
+        texts[path].append((elements, text))
+    linked: dict[tuple, set[int]] = defaultdict(set)
+    size: dict[tuple, int] = defaultdict(int)
+    said: set[tuple] = set()
+    for path, own in texts.items():
+        tags = [name.split()[0] for name in path]
+        around = [k for k in range(depth, len(path)) if tags[k] in _CONTAINERS]
+        if not around:
+            continue
+        link = tags.index("a") if "a" in tags else -1
+        n = len(_NO_LETTERS.sub("", "".join(text for _, text in own)))
+        sentence = link < 0 and n and not _HEADINGS.isdisjoint(tags) or any(_SENTENCE.search(text) for _, text in own)
+        for k in around:
+            size[path[: k + 1]] += n if link > k else -LINKED * n
+            if link > k:
+                linked[path[: k + 1]].update(elements[link] for elements, _ in own)
+            if sentence:
+                said.add(path[: k + 1])
+    return {p for p, links in linked.items() if len(links) > 1 and size[p] > 0 and p not in said}
+
+
 def main_text(page: str | None) -> str:
     """Article text of a page: one line for each block, white space joined; empty if there is none."""
     found = [(*place, entities.unescape(source)) for *place, source in _texts(page or "")]
@@ -174,9 +222,11 @@ def main_text(page: str | None) -> str:
     around = [tags.index(tag) + 1 for tag in ("article", "main") if tag in tags]
     root = root[: around[0]] if around else root
     beside = _beside(found, root, min(around, default=0)) if root else set()
+    menus = _menus([x for x in found if x[0][: len(root)] == root], len(root))
     blocks: dict[int, list[str]] = defaultdict(list)
     for k, (path, _, block, text) in enumerate(found):
-        if path[: len(root)] == root or k in beside:
+        inside = path[: len(root)] == root and not (menus and any(path[:d] in menus for d in range(len(root) + 1, len(path) + 1)))
+        if inside or k in beside:
             blocks[block].append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)

@@ -285,6 +285,27 @@ def test_page_text_keeps_what_only_sounds_like_furniture():
     assert pages.main_text(f"<body>{parts[3]}") == want[3]
 
 
+def test_page_text_drops_lists_of_links_inside_the_article():
+    body = "A sentence with words, and more of them. " * 5
+    page = (f"<main><h1>Title</h1><p>{body}</p><div class=onward><a href=1>Home</a> | <a href=2>News</a></div>"
+            "<p>See <a href=3>this report</a></p><p><a href=4>A link alone</a></p>"
+            "<ul class=sources><li><a href=5>Report of the year.</a><li><a href=6>Second report.</a></ul></main>")
+    assert pages.main_text(page).split("\n") == [
+        "Title", body.strip(), "See this report", "A link alone", "Report of the year.", "Second report."]
+
+
+def test_deeply_nested_pages_take_linear_time():
+    from time import process_time
+
+    def seconds(n):
+        start = process_time()
+        assert pages.main_text("<main>" + "<b>word. " * n) == " ".join(["word."] * n)
+        return process_time() - start
+
+    seconds(500)
+    assert seconds(16_000) < 10 * max(seconds(4_000), 0.05)
+
+
 def test_preference_examples(spark):
     # The turns are made up for the test.
     start = [(0, "user", "hi"), (1, "assistant", "hello"), (2, "user", "more")]
