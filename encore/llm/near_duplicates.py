@@ -122,22 +122,39 @@ def _shingle_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
 
 
 def _linked_to(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the first position among those it reaches over links."""
+    """For each set, the first position among those it reaches over links.
+
+    A set is compared only with those that no component holds yet.  The first of a
+    group of near copies mostly reaches all others at once, so the group takes time
+    in proportion to its size.
+    """
     sizes = np.array([len(x) for x in sets])
+    ends = np.cumsum(sizes)
     owners = np.repeat(np.arange(len(sets)), sizes)
-    _, code, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    holders = owners[np.argsort(code, kind="stable")]
-    first = np.cumsum(uses) - uses
+    code = np.unique(np.concatenate(sets), return_inverse=True)[1]
     labels = np.arange(len(sets))
-    for k, own in enumerate(np.split(code, np.cumsum(sizes)[:-1])):
-        own = own[uses[own] > 1]
-        n = uses[own]
-        at = np.repeat(first[own] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        both = np.bincount(holders[at], minlength=len(sets))
-        near = labels[(both > 0) & (100 * both >= percent * (sizes[k] + sizes - both))]
-        if len(near) and (near != labels[k]).any():
-            near = np.unique(np.append(near, labels[k]))
-            labels[np.isin(labels, near)] = near[0]
+    free = np.ones(len(sets), bool)
+    left, held = len(sets), np.inf
+    for seed in range(len(sets)):
+        if not free[seed]:
+            continue
+        free[seed], left, reached = False, left - 1, [seed]
+        while reached and left:
+            if 2 * left <= held:  # index the free sets by shingle anew
+                ids, held = np.flatnonzero(free), left
+                inside = free[owners]
+                uses = np.bincount(code[inside], minlength=len(code))
+                first = np.cumsum(uses) - uses
+                holders = np.searchsorted(ids, owners[inside][np.argsort(code[inside], kind="stable")])
+            k = reached.pop()
+            own = code[ends[k] - sizes[k] : ends[k]]
+            own = own[uses[own] > 0]
+            n = uses[own]
+            both = np.bincount(holders[np.repeat(first[own] - np.cumsum(n) + n, n) + np.arange(n.sum())], minlength=len(ids))
+            near = ids[(both > 0) & (100 * both >= percent * (sizes[k] + sizes[ids] - both))]
+            near = near[free[near]]
+            labels[near], free[near], left = seed, False, left - len(near)
+            reached.extend(near.tolist())
     return labels
 
 

@@ -85,6 +85,20 @@ def test_near_duplicates_match_brute_force(docs, none):
     assert near_duplicates.link_documents(none).count() == 0
 
 
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_links_inside_a_cluster_match_brute_force(percent):
+    rng = np.random.default_rng(percent)
+    for _ in range(20):
+        sets = [np.unique(rng.integers(0, 14, rng.integers(1, 14))) for _ in range(40)]
+        first = list(range(len(sets)))
+        for a, b in combinations(range(len(sets)), 2):
+            both = len(np.intersect1d(sets[a], sets[b]))
+            if both and 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both):
+                low, high = sorted((first[a], first[b]))
+                first = [low if x == high else x for x in first]
+        assert near_duplicates._linked_to(sets, percent).tolist() == first
+
+
 def test_suffix_array_sorts_all_suffixes():
     rng = np.random.default_rng(1)
     for n in (1, 2, 60, 300):
