@@ -13,7 +13,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections import defaultdict
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from encore.llm.storage import stored
-from encore.llm.texts import hashes, text_bytes, with_columns
+from encore.llm.texts import hashes, kept, text_bytes, with_columns
 
 CAPACITY = 1024
 END = 2
 # Bytes of encoded stretches, and of what holds them, that a worker process remembers from
-# task to task; it starts anew beyond that.
+# one packing task to the next; it starts anew beyond that.
 REMEMBERED = 128 << 20
 _HELD = 160
 
@@ -86,7 +85,6 @@ class Encoder:
         return out
 
 
-@lru_cache(maxsize=1)
 def _tokenizer(tokenizer_json: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -94,11 +92,6 @@ def _tokenizer(tokenizer_json: str):
     return Tokenizer.from_str(tokenizer_json)
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str, end: int) -> Encoder:
-    return Encoder(tokenizer_json, end)
-
-
 def plan(lengths: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, list[tuple[int, int]]]]:
     """Sequences for so many pieces of each length: (how many alike, [(length, copies), ...])."""
     left = {k: n for k, n in lengths.items() if n}
@@ -168,7 +161,8 @@ def pack_documents(
         fields.append(StructField("ids", ArrayType(IntegerType())))
 
     def prepare():
-        encode, seen = _encoder(vocabulary.value, end), np.zeros(capacity + 1, np.int64)
+        encode = kept(("encoder", vocabulary.value, end), lambda: Encoder(vocabulary.value, end))
+        seen = np.zeros(capacity + 1, np.int64)
 
         def compute(texts):
             rows, ends = [], [0]

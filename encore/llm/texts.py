@@ -133,6 +133,27 @@ def pieces(batch: pa.RecordBatch, column: str, most: int = PIECE_BYTES) -> Itera
         first = after
 
 
+_kept: dict = {}
+_used: set = set()
+
+
+def kept(key, make: Callable[[], object]):
+    """What ``make`` returns, kept by the worker process for as long as each of its tasks asks for it."""
+    _used.add(key)
+    if key not in _kept:
+        _kept[key] = make()
+    return _kept[key]
+
+
+def _started(prepare: Callable):
+    """Result of ``prepare``.  What only earlier tasks of this worker process needed is let go."""
+    _used.clear()
+    compute = prepare()
+    for key in _kept.keys() - _used:
+        del _kept[key]
+    return compute
+
+
 def with_columns(
     docs: DataFrame, fields: list[StructField], prepare: Callable[[], Callable[[pa.Array], list]],
     text_column: str = "text", keep: list[str] | None = None, most: int = PIECE_BYTES,
@@ -148,12 +169,14 @@ def with_columns(
     schema = StructType([*(docs.schema[n] for n in names), *fields])
 
     def run(batches):
-        compute = prepare()
+        compute = _started(prepare)
         for batch in batches:
             for part in pieces(batch, text_column, most):
                 made = compute(part.column(text_column))
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(n) for n in names), *map(pa.array, made)], [*names, *(f.name for f in fields)])
+        batch = part = made = None
+        pa.default_memory_pool().release_unused()  # the worker process lives on
 
     read = list(dict.fromkeys([*names, text_column]))
     return docs.select(*(f"`{n}`" for n in read)).mapInArrow(run, schema)
