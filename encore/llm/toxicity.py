@@ -69,16 +69,18 @@ class SubwordModel:
 
 def _bags(texts: pa.Array):
     """Distinct (text, bucket) pairs with the share of the text's n-grams in the bucket."""
-    first, text, bucket, share = 0, [], [], []
+    # Room for every n-gram; memory is only taken for what is written.
+    most = len(SIZES) * (len(text_bytes(texts)[0]) + 2 * len(texts))
+    text, bucket, share = np.empty(most, np.int32), np.empty(most, np.int32), np.empty(most, np.float32)
+    first = size = 0
     for part in pieces(pa.record_batch([texts], ["text"]), "text", 500_000):
         found = [owner * BUCKETS + place for place, owner in subwords(part.column(0))]
         keys, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
-        own = keys // BUCKETS
-        text.append((own + first).astype(np.int32))
-        bucket.append((keys % BUCKETS).astype(np.int32))
-        share.append((counts / np.bincount(own, counts, part.num_rows)[own]).astype(np.float32))
-        first += part.num_rows
-    return np.concatenate(text), np.concatenate(bucket), np.concatenate(share)
+        own, to = keys // BUCKETS, slice(size, size + len(keys))
+        text[to], bucket[to] = own + first, keys % BUCKETS
+        share[to] = counts / np.bincount(own, counts, part.num_rows)[own]
+        first, size = first + part.num_rows, to.stop
+    return text[:size], bucket[:size], share[:size]
 
 
 def _summed(to: np.ndarray, share: np.ndarray, values: np.ndarray, of: np.ndarray, size: int) -> np.ndarray:
@@ -107,7 +109,11 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int = 60, rate: float = 10
     useful = np.bincount(bucket, minlength=BUCKETS) > 1
     code = (np.cumsum(useful) - 1).astype(np.int32)
     kept = useful[bucket]
-    text, bucket, part = text[kept], code[bucket[kept]], part[kept]
+    # One after the other, so that only one old array is held beside its copy.
+    text = text[kept]
+    bucket = bucket[kept]
+    bucket = code[bucket]
+    part = part[kept]
     rng = np.random.default_rng(3)
     state = [rng.normal(0, 0.1, (WIDTH, useful.sum())), rng.normal(0, 1, (WIDTH, 2)), np.array([0.0, bias])]
     moments = [(np.zeros_like(x), np.zeros_like(x)) for x in state]
