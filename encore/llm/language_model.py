@@ -36,8 +36,10 @@ ORDER = 3
 # N-grams of two words and more that occur less often are left out.
 LEAST = 2
 DISCOUNT = 0.75
-RANGE_ROWS = 1_000_000
+RANGE_ROWS = 2_000_000
 COUNTED_AT_ONCE = 2_000_000
+# The share of texts that show where to cut a level into ranges, and their least number.
+SHOWN, SHOWN_TEXTS = 1 / 64, 1000
 _END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -212,14 +214,32 @@ def _walk(levels: list[Level], codes: np.ndarray, counts: np.ndarray):
         yield place, None, share, rest
 
 
-def _counts(docs: DataFrame, levels: list[Level], least: int) -> DataFrame:
-    """``key`` and ``n`` of the next level's n-grams, counted where the texts are first."""
+def _packed_counts(keys: np.ndarray, n: np.ndarray) -> list[bytes]:
+    """Rising keys as steps, and counts, byte by byte of equal weight, which compresses well."""
+    steps = np.diff(keys, prepend=0)
+    return [np.ascontiguousarray(x.view(np.uint8).reshape(len(x), 8).T).tobytes() for x in (steps, n.astype(np.int64))]
+
+
+def _unpacked_counts(keys: bytes, n: bytes) -> tuple[np.ndarray, np.ndarray]:
+    steps, n = (np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(8, -1).T).view(np.int64).ravel() for x in (keys, n))
+    return np.cumsum(steps), n
+
+
+def _counts(docs: DataFrame, levels: list[Level], least: int, bounds: np.ndarray) -> DataFrame:
+    """The next level's n-grams, counted where the texts are: ``range, keys, n``.
+
+    Each row packs those of some texts that fall between two of the ``bounds``.
+    """
     def run(batches):
         held, size = [], 0
 
         def counted():
             keys, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
+            edges = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
+            rows = [(k, *_packed_counts(keys[a:b], n[a:b])) for k, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+            kinds = (pa.int32(), pa.binary(), pa.binary())
+            return pa.RecordBatch.from_arrays(
+                [pa.array([r[c] for r in rows], kind) for c, kind in enumerate(kinds)], ["range", "keys", "n"])
 
         for batch in batches:
             for part in pieces(batch, "text"):
@@ -241,28 +261,62 @@ def _counts(docs: DataFrame, levels: list[Level], least: int) -> DataFrame:
         if size:
             yield counted()
 
-    return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(run, "range int, keys binary, n binary")
 
 
-def _level(counts: DataFrame, levels: list[Level]) -> Level:
-    """Code counted n-grams as files, each with a range of them in rising order.
+def _bounds(docs: DataFrame, levels: list[Level], least: int) -> np.ndarray:
+    """Where to cut the next level into ranges of about ``RANGE_ROWS`` n-grams.
 
-    Only a few numbers of each file reach the driver.  Among them is what the first and
+    A few texts show where the n-grams lie.  All texts are counted, whatever the bounds.
+    """
+    def keys(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield pa.RecordBatch.from_arrays([pa.array(_unpacked_counts(row["keys"], row["n"])[0])], ["key"])
+
+    share = min(1.0, max(SHOWN, SHOWN_TEXTS / max(docs.count(), 1)))
+    some = _counts(docs.sample(share, seed=1) if share < 1 else docs, levels, least, np.zeros(0, np.int64))
+    some = stored(some.mapInArrow(keys, "key long").distinct(), "some-ngrams")
+    parts = int(some.count() / share) // RANGE_ROWS
+    if parts < 2:
+        return np.zeros(0, np.int64)
+    cuts = some.agg(F.percentile_approx("key", [k / parts for k in range(1, parts)], 100 * parts)).first()[0]
+    return np.unique(np.array(cuts, np.int64))
+
+
+def _level(docs: DataFrame, levels: list[Level], least: int) -> tuple[Level, int]:
+    """Code the next level's n-grams as files, each with a range of them in rising order.
+
+    Also returns how many n-grams the texts have, repeats included.  Only a few numbers
+    of each file reach the driver.  Among them is what the first and
     last context of the range keep there, to be added up where a context goes on.
     """
     words = levels[0].size if levels else 1
     if levels and levels[-1].size * words >= 2**63:
         raise OverflowError("too many contexts and words to name their pairs in 64 bits: leave out rare n-grams")
-    counts = stored(counts, "ngrams")
-    parts = max(1, counts.count() // RANGE_ROWS)
+    bounds = _bounds(docs, levels, least)
 
     def code(batches):
-        found = [(b.column("key").to_numpy(), b.column("n").to_numpy()) for b in batches if b.num_rows]
-        if not found:
-            return
-        keys, n = (np.concatenate(x) for x in zip(*found))
-        del found
-        arrays = EliasFano.build(keys) | {"count": n.astype(np.uint32 if n.max() < 2**32 else np.uint64)}
+        ranges: dict[int, list] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                ranges.setdefault(row["range"], []).append(_unpacked_counts(row["keys"], row["n"]))
+        while ranges:
+            found = ranges.pop(next(iter(ranges)))
+            keys, n = (np.concatenate(x) for x in zip(*found))
+            del found
+            order = np.argsort(keys, kind="stable")
+            keys, n = keys[order], n[order]
+            first = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1))
+            keys, n = keys[first], np.add.reduceat(n, first)
+            total = int(n.sum())
+            if levels:
+                keys, n = keys[n >= least], n[n >= least]
+            if len(keys):
+                yield coded_range(keys, n, total)
+
+    def coded_range(keys, n, total):
+        arrays = EliasFano.build(keys) | {"count": n.astype(next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if n.max() <= np.iinfo(t).max))}
         ends = [(0, 0.0), (0, 0.0)]
         if levels:
             own, first, which = np.unique(keys // words, return_index=True, return_inverse=True)
@@ -270,11 +324,12 @@ def _level(counts: DataFrame, levels: list[Level]) -> Level:
             kept = np.add.reduceat(_SHARES[share], first)
             arrays |= {"share": share, "rest": _left(kept)} | {f"context_{k}": x for k, x in EliasFano.build(own).items()}
             ends = [(int(own[k]), float(kept[k])) for k in (0, -1)]
-        row = [keys[0], len(keys), *ends[0], *ends[1], _packed(arrays)]
-        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["key", "size", "first", "first_kept", "last", "last_kept", "data"])
+        row = [keys[0], len(keys), total, *ends[0], *ends[1], _packed(arrays)]
+        return pa.RecordBatch.from_arrays([pa.array([x]) for x in row], [
+            "key", "size", "total", "first", "first_kept", "last", "last_kept", "data"])
 
-    coded = stored(counts.repartitionByRange(parts, "key").sortWithinPartitions("key").select("key", "n").mapInArrow(
-        code, "key long, size long, first long, first_kept double, last long, last_kept double, data binary"),
+    coded = stored(_counts(docs, levels, least, bounds).repartitionById(len(bounds) + 1, F.col("range")).mapInArrow(
+        code, "key long, size long, total long, first long, first_kept double, last long, last_kept double, data binary"),
         "level", compression="uncompressed")
     about = coded.drop("data").withColumn("file", F.input_file_name()).orderBy("key").collect()
     for row in about:
@@ -289,7 +344,7 @@ def _level(counts: DataFrame, levels: list[Level]) -> Level:
     left = _SHARES[_left(np.array([sum(kept[k]) for k in split]))]
     sizes = [r["size"] for r in about]
     return Level([r.file for r in about], np.array([r.key for r in about], np.int64), np.cumsum([0, *sizes])[:-1], sum(sizes),
-                 (np.array(split, np.int64), left))
+                 (np.array(split, np.int64), left)), sum(r.total for r in about)
 
 
 def _left(kept: np.ndarray) -> np.ndarray:
@@ -340,13 +395,9 @@ def fit_language_model(docs: DataFrame, order: int = ORDER, least: int = LEAST)
     levels: list[Level] = []
     tokens = 0
     for n in range(1, order + 1):
-        counts = _counts(docs, levels, least)
+        level, total = _level(docs, levels, least)
         if n == 1:
-            counts = stored(counts, "words")
-            tokens = counts.agg(F.sum("n").alias("n")).first().n or 0
-            if not tokens:
-                return LanguageModel([], 0)
-        level = _level(counts if n == 1 else counts.where(F.col("n") >= least), levels)
+            tokens = total
         if not level.size:
             break
         levels.append(level)
