@@ -22,3 +22,14 @@ def test_factor_scan_reads_only_needed_columns(spark, sf0001):
     plan = physical(factors.score_pairs_factors(spark, sf0001))
     assert "ReadSchema: struct<user_id:string,features:array<float>>" in plan
     assert "ReadSchema: struct<track_id:string,features:array<float>>" in plan
+
+
+def test_pairs_stream_past_the_bias_offsets(spark, sf0001):
+    """A sort-merge join would hold a hot track's pairs in one task's memory."""
+    from encore.operators import bias
+    from encore.plans import tables
+
+    pairs = tables.cleaned_split(spark, sf0001, "train")
+    model = bias.fit_bias(pairs)
+    for plan in physical(model.users), physical(bias.score_bias(model, pairs)):
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
