@@ -33,3 +33,11 @@ def test_pairs_stream_past_the_bias_offsets(spark, sf0001):
     model = bias.fit_bias(pairs)
     for plan in physical(model.users), physical(bias.score_bias(model, pairs)):
         assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_lists_stream_past_their_truth(spark, sf0001):
+    """Joining lists to held-out plays does not sort every entry once more."""
+    from encore.plans import lists
+
+    plan = physical(lists.per_user_metrics(spark, sf0001))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
