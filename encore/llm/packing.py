@@ -31,6 +31,8 @@ END = 2
 # one packing task to the next; it starts anew beyond that.
 REMEMBERED = 128 << 20
 _HELD = 160
+# Stretches that go through the tokenizer as one text.
+JOINED = 200
 
 # Bytes that may begin white space: ASCII, and the first bytes of U+0085, U+00A0 and U+1680 to U+3000.
 _MAYBE_SPACE = np.zeros(256, bool)
@@ -42,20 +44,42 @@ class Encoder:
 
     A single space before a visible character always begins a new token in a
     byte-level vocabulary, so texts are cut there and each distinct stretch is
-    encoded once.  Texts that spell out a special token are encoded whole.
+    encoded once.  For the same reason, many stretches can be encoded as one text.
+    Texts that spell out a special token are encoded whole.
     """
 
     def __init__(self, tokenizer_json: str, end: int = END):
         self.tokenizer = _tokenizer(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.end = np.uint32(end).tobytes()
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.width = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)  # bytes of each token
+        self.width[list(vocabulary.values())] = list(map(len, vocabulary))  # one character stands for one byte
         self.known: dict[int, bytes] = {}
         self.size = 0
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _ids_of_stretches(self, stretches: list[bytes]) -> list[bytes]:
+        """Ids of each stretch.  The bytes of the tokens tell where those of a joined one end."""
+        out: list = [None] * len(stretches)
+        cut = [k for k, s in enumerate(stretches) if len(s) > 1 and s[0] == 0x20 and not _MAYBE_SPACE[s[1]]]
+        groups = [cut[a : a + JOINED] for a in range(0, len(cut), JOINED)]
+        for group, ids in zip(groups, self._ids([b"".join([stretches[k] for k in g]).decode() for g in groups])):
+            after = np.cumsum(self.width[np.frombuffer(ids, "<u4")])
+            ends = np.cumsum([len(stretches[k]) for k in group])
+            last = np.searchsorted(after, ends)
+            if len(after) and after[-1] == ends[-1] and (after[last] == ends).all():
+                at = [0, *(4 * last + 4).tolist()]
+                for k, a, b in zip(group, at, at[1:]):
+                    out[k] = ids[a:b]
+        alone = [k for k, ids in enumerate(out) if ids is None]
+        for k, ids in zip(alone, self._ids([stretches[k].decode() for k in alone])):
+            out[k] = ids
+        return out
+
     def __call__(self, texts: pa.Array) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         data, at = text_bytes(texts)
@@ -71,8 +95,7 @@ class Encoder:
         if self.size > REMEMBERED:
             self.known, self.size, new = {}, 0, list(range(len(names)))
         raw = data.tobytes()
-        spelt = [raw[a:b].decode() for a, b in zip(start[first[new]].tolist(), end[first[new]].tolist())]
-        made = self._ids(spelt)
+        made = self._ids_of_stretches([raw[a:b] for a, b in zip(start[first[new]].tolist(), end[first[new]].tolist())])
         self.known.update(zip([names[k] for k in new], made))
         self.size += sum(map(len, made)) + _HELD * len(made)
         parts = [self.known[h] for h in names]

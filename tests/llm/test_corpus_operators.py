@@ -1,5 +1,6 @@
 """Corpus operators on small rows that are made up here, odd ones included."""
 
+import os
 import re
 import zlib
 from collections import Counter
@@ -202,6 +203,19 @@ def test_packing_round_trip(docs, none):
     assert packing.pack_documents(none).count() == 0
 
 
+def test_packing_encodes_many_stretches_at_once(monkeypatch):
+    """Texts made up for the test: ids equal those of whole texts, from few calls of the tokenizer."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encode = packing.Encoder(f.read())
+    special = encode.special[0] if encode.special else "<s>"
+    texts = [" ".join(f"w{k}x{k * k}" for k in range(3000)), "two  spaces \n line\t é ü\u3000 漢字  ", "", f"a {special} b{special}", " x"]
+    whole = [b"".join([*encode._ids([t]), encode.end]) for t in texts]
+    given, ids = [], encode._ids
+    monkeypatch.setattr(encode, "_ids", lambda some: given.extend(some) or ids(some))
+    assert encode(pa.array(texts)) == whole
+    assert len(given) < 100
+
+
 def test_packing_plan_uses_every_piece_and_little_space():
     rng = np.random.default_rng(5)
     lengths = {int(k): int(n) for k, n in zip(*np.unique(rng.integers(1, 1025, 5000), return_counts=True))}
