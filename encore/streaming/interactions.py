@@ -1,9 +1,10 @@
 """Streaming ingestion of interaction files: cleaned table, truth sets, bias model.
 
-Each job reads the split folders as file streams with the declared schema,
-keeps its running state in Spark's state store (restored from the
-checkpoint after a restart) and publishes changed keys through a changelog
-table (see ``encore.streaming.common``).  Once all input has arrived, the
+Each job reads the split folders as file streams with the declared schema
+and publishes changed keys through a changelog table (see
+``encore.streaming.common``).  Pair totals are merged into that table batch by
+batch; truth sets are running state in Spark's state store, restored from the
+checkpoint after a restart.  Once all input has arrived, the
 published tables equal the batch jobs on the same rows, however the rows
 were cut into files and batches.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import bias as B
-from ..operators.clean import bad_reason, is_valid
+from ..operators.clean import bad_reason, is_valid, valid_rows
 from ..sources.tables import HELD_OUT, INTERACTIONS, SPLIT_TABLES, SPLITS, table_path
 from .common import current, read_stream, run_until_done, write_batch, write_changes
 
@@ -35,12 +36,21 @@ def folder_paths(data_dir: str) -> dict[str, str]:
     return {s: table_path(data_dir, t) for s, t in SPLIT_TABLES.items()}
 
 
-def pair_totals(stream: DataFrame) -> DataFrame:
-    """Running cleaned pair counts: valid rows, identical rows once across all
-    batches (state-store de-duplication), counts summed per pair."""
-    return (stream.where(is_valid())
-            .dropDuplicates(["split", "user_id", "count", "track_id"])
-            .groupBy(*PAIR).agg(F.sum("count").cast("long").alias("count")))
+def merge_pairs(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Merge a batch's valid rows into the pair totals kept as a changelog at ``path``.
+
+    A pair's distinct counts are stored beside their sum, so identical rows count once
+    across all batches.  A replayed batch is merged into what came before it.
+    """
+    new = valid_rows(batch).groupBy(*PAIR).agg(F.collect_set("count").alias("counts"))
+    old = current(batch.sparkSession, path, PAIR, ["counts"], before=batch_id)
+    if old is not None:
+        old = old.withColumnRenamed("counts", "_old")
+        both = F.array_union(F.coalesce("_old", F.array().cast("array<long>")), "counts")
+        new = (new.join(old, PAIR, "left").withColumn("counts", both)
+               .where(F.col("_old").isNull() | (F.size("counts") > F.size("_old"))))
+    total = F.aggregate("counts", F.lit(0).cast("long"), lambda a, x: a + x)
+    write_changes(new.select(*PAIR, total.alias("count"), "counts"), path, batch_id, PAIR, ["count", "counts"])
 
 
 # ------------------------------------------------------------ cleaned table
@@ -64,8 +74,7 @@ def ingest_splits(spark: SparkSession, paths: dict[str, str], out: str,
 
     run_until_done(raw.writeStream.foreachBatch(side_outputs)
                    .option("checkpointLocation", f"{out}/_checkpoints/raw"), "ingest_raw")
-    run_until_done(pair_totals(raw).writeStream.outputMode("update")
-                   .foreachBatch(lambda df, bid: write_changes(df, f"{out}/clean", bid, PAIR, ["count"]))
+    run_until_done(raw.writeStream.foreachBatch(lambda df, bid: merge_pairs(df, f"{out}/clean", bid))
                    .option("checkpointLocation", f"{out}/_checkpoints/clean"), "ingest_clean")
     return cleaned_table(spark, out)
 
@@ -102,20 +111,19 @@ def stream_bias(spark: SparkSession, paths: dict[str, str], out: str, damping: f
                 max_files: int | None = None) -> DataFrame:
     """The damped bias model, refreshed and published after every batch.
 
-    Pair totals are running state; after each batch the changed pairs go to
-    the changelog and the model is refitted over the current pairs (the mean
+    After each batch the changed pairs go to the changelog of pair totals and the model is refitted over the current pairs (the mean
     moves with every batch, so every offset is recomputed) and published as
     ``out/model/batch_id=N``.  The latest published model is returned.
     """
     raw = split_streams(spark, paths, ("train",), max_files)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, f"{out}/pairs", batch_id, PAIR, ["count"])
+        merge_pairs(batch, f"{out}/pairs", batch_id)
         pairs = current(spark, f"{out}/pairs", PAIR, ["count"])
         model = B.fit_bias(pairs.drop("split"), damping)
         write_batch(model.rows(), f"{out}/model", batch_id)
 
-    run_until_done(pair_totals(raw).writeStream.outputMode("update").foreachBatch(publish)
+    run_until_done(raw.writeStream.foreachBatch(publish)
                    .option("checkpointLocation", f"{out}/_checkpoints/bias"), "bias_model")
     log = spark.read.parquet(f"{out}/model")
     last = log.agg(F.max("batch_id")).first()[0]

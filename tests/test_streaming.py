@@ -50,6 +50,19 @@ def test_ingest_restart_equals_batch(spark, tmp_path):
     assert quarantined == 3
 
 
+def test_replayed_batch_is_merged_into_what_came_before(spark, tmp_path):
+    """Only changed pairs are written, and a second run of the same batch writes the same rows."""
+    def merge(rows, batch_id):
+        batch = spark.createDataFrame([("train", *r) for r in rows], "split string, user_id string, count bigint, track_id string")
+        I.merge_pairs(batch, str(tmp_path), batch_id)
+        part = spark.read.parquet(f"{tmp_path}/batch_id={batch_id}")
+        return sorted((r.user_id, r.track_id, r["count"]) for r in part.collect())
+
+    merge(TRAIN_1, 0)
+    for _ in range(2):
+        assert merge(TRAIN_2, 1) == [("u1", "t1", 5), ("u3", "t2", 5), ("u4", "t3", 1)]
+
+
 def test_bias_stream_equals_batch_fit(spark, tmp_path, make_dir):
     paths = {"train": str(tmp_path / "train")}
     out = str(tmp_path / "bias")
