@@ -72,8 +72,8 @@ class EliasFano:
         self.least, self.bits, self.highest, self.size = map(int, parts[of + "about"])
         self.unary, self.zeros, self.low = (parts[of + k] for k in ("unary", "zeros", "low"))
 
-    def _upto(self, high: np.ndarray) -> np.ndarray:
-        """How many values have high bits of at most ``high``."""
+    def _zero(self, high: np.ndarray) -> np.ndarray:
+        """Where the values with high bits of at most ``high`` end in the unary code."""
         word = np.searchsorted(self.zeros, high, side="right") - 1
         left = high - self.zeros[word]
         open_, place = ~self.unary[word], word * 64
@@ -83,7 +83,20 @@ class EliasFano:
             left -= inside * over
             place += width * over
             open_ = np.where(over, open_ >> np.uint64(width), open_)
-        return place - high
+        return place
+
+    def _interval(self, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First place, and the one after the last, of the values with these high bits."""
+        end = self._zero(high)
+        # The zero before is mostly in the same word: the highest bit that is open below this one.
+        word = end >> 6
+        below = ~self.unary[word] & ((np.uint64(1) << (end & 63).astype(np.uint64)) - np.uint64(1))
+        for width in (1, 2, 4, 8, 16, 32):
+            below |= below >> np.uint64(width)
+        start = word * 64 + np.bitwise_count(below)
+        far = np.flatnonzero((below == 0) & (high > 0))
+        start[far] = self._zero(high[far] - 1) + 1
+        return np.where(high > 0, start - high, 0), end - high
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """Places of the values, -1 for those that are not in the sequence."""
@@ -91,7 +104,7 @@ class EliasFano:
         high = rest >> self.bits
         fits = (rest >= 0) & (high <= self.highest)
         rest, high = np.where(fits, rest, 0), np.where(fits, high, 0)
-        first, after = np.where(high > 0, self._upto(np.maximum(high - 1, 0)), 0), self._upto(high)
+        first, after = self._interval(high)
         want, end = (rest & ((1 << self.bits) - 1)).astype(self.low.dtype), after.copy()
         todo = np.flatnonzero(first < after)
         while len(todo):
@@ -155,10 +168,11 @@ def _mapped(name: str) -> dict[str, np.ndarray]:
     return out
 
 
-def _look_up(level: Level, words: int, contexts: np.ndarray, values: np.ndarray):
-    """Place, count, share of the context, and what the context leaves to shorter ones.
+def _look_up(level: Level, words: int, contexts: np.ndarray, values: np.ndarray, shares: bool = True):
+    """Place, count of a word, share of the context, and what the context leaves to shorter ones.
 
-    Equal values have equal contexts.  Each is looked up once, in rising order.
+    Equal values have equal contexts.  Each is looked up once, in rising order.  Without
+    ``shares``, longer n-grams only get their places.
     """
     values, first, back = np.unique(values, return_index=True, return_inverse=True)
     contexts = contexts[first]
@@ -171,10 +185,14 @@ def _look_up(level: Level, words: int, contexts: np.ndarray, values: np.ndarray)
         found = parts["names"].find(values[here])
         here, found = here[found >= 0], found[found >= 0]
         place[here] = found + level.places[k]
-        count[here] = parts["count"][found]
-        if "share" in parts:
+        if "share" not in parts:
+            count[here] = parts["count"][found]
+        elif shares:
             share[here] = _SHARES[parts["share"][found]]
-    if "share" in level.file(0):
+    if shares and "share" in level.file(0):
+        # Neighbours mostly have the same context.
+        new = np.diff(contexts, prepend=contexts[:1] - 1) != 0
+        contexts, rest = contexts[new], np.ones(np.count_nonzero(new))
         # The last file that may have n-grams of a context knows what it leaves, unless it is split.
         which = np.searchsorted(level.keys, contexts * words + words - 1, side="right") - 1
         for k in np.unique(which[which >= 0]):
@@ -185,6 +203,7 @@ def _look_up(level: Level, words: int, contexts: np.ndarray, values: np.ndarray)
         if len(level.split[0]):
             at = np.minimum(np.searchsorted(level.split[0], contexts), len(level.split[0]) - 1)
             rest = np.where(level.split[0][at] == contexts, level.split[1][at], rest)
+        rest = rest[np.cumsum(new) - 1]
     return place[back], count[back], share[back], rest[back]
 
 
@@ -195,7 +214,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (codes >> np.uint64(12)).astype(np.int64), words.counts + 1
 
 
-def _walk(levels: list[Level], codes: np.ndarray, counts: np.ndarray):
+def _walk(levels: list[Level], codes: np.ndarray, counts: np.ndarray, shares: bool = True):
     """For each level, what ``_look_up`` gives for the n-gram that ends at each token, and its key."""
     start = np.repeat(np.cumsum(counts) - counts, counts)
     place, n, _, _ = _look_up(levels[0], 1, codes, codes)
@@ -209,7 +228,7 @@ def _walk(levels: list[Level], codes: np.ndarray, counts: np.ndarray):
         known = np.flatnonzero(context >= 0)
         # An unknown word still needs what its context leaves, under a key that no n-gram has.
         keys = np.where(word[known] >= 0, context[known] * levels[0].size + word[known], -1 - context[known])
-        found = _look_up(level, levels[0].size, context[known], keys)
+        found = _look_up(level, levels[0].size, context[known], keys, shares)
         place[known], _, share[known], rest[known] = found
         yield place, None, share, rest
 
@@ -246,7 +265,7 @@ def _counts(docs: DataFrame, levels: list[Level], least: int, bounds: np.ndarray
                 codes, counts = _tokens(part.column("text"))
                 if levels:
                     order = len(levels) + 1
-                    found = list(_walk(levels, codes, counts))
+                    found = list(_walk(levels, codes, counts, shares=False))
                     word, last = found[0][0], found[-1][0]
                     inside = np.arange(len(codes)) - np.repeat(np.cumsum(counts) - counts, counts) >= order - 1
                     # An n-gram is as rare as its rarer part, so parts that were left out end it here.
